@@ -80,15 +80,21 @@ def build_timeline(
     conversions: DataFrame,
     running: dict[str, Column] | None = None,
     rows_per_chunk: int = skew.DEFAULT_ROWS_PER_CHUNK,
+    conversion_running: dict[str, Column] | None = None,
 ) -> Timeline:
     """Rank sessions and conversions per user along time (see module docs).
 
     ``sessions`` may carry extra columns (such as credit); ``running`` maps names
     to expressions over session columns whose running sums are wanted.
+    ``conversion_running`` does the same over conversion columns; for those every
+    session also gets ``<name>_total``, the user's total, so that
+    ``<name>_total - <name>`` sums the conversions after the session, that is
+    the conversions whose journeys contain it.
     ``sessions`` and ``conversions`` must already be timed (see
     :func:`timed_sessions`, :func:`timed_conversions`).
     """
     running = dict(running or {})
+    conversion_running = dict(conversion_running or {})
     s_cols = [c for c in sessions.columns if c not in ("_secs",)]
     c_cols = [c for c in conversions.columns if c not in ("_secs", "user_id")]
     s_tl = sessions.select(
@@ -104,15 +110,23 @@ def build_timeline(
     values = {"position": F.when(is_session, F.lit(1)).otherwise(F.lit(0))}
     for name, expr in running.items():
         values[name] = F.when(is_session, expr)
+    for name, expr in conversion_running.items():
+        values[name] = F.when(~is_session, expr)
     ranked = skew.running_sums(
         tl,
         ["user_id"],
         [F.col("_secs"), F.col("_kind"), F.col("_id")],
         values,
         chunked=hot.count > 0,
+        totals=bool(conversion_running),
     )
     ranked_sessions = ranked.where(is_session).select(
-        *s_cols, "_secs", skew.CHUNK, F.col("position").cast("int").alias("position"), *running
+        *s_cols,
+        "_secs",
+        skew.CHUNK,
+        F.col("position").cast("int").alias("position"),
+        *running,
+        *[c for n in conversion_running for c in (n, f"{n}_total")],
     )
     ranked_conversions = ranked.where(~is_session).select(
         "user_id",

@@ -7,15 +7,34 @@ files write them before returning and return what they read back.
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from creditpath import schemas
 
+from creditpath.functions.clock import to_date
 from creditpath.operators import attribution as attr
-from creditpath.operators import credit, journeys, reporting, skew
-from creditpath.sources.tables import load_inputs
+from creditpath.operators import credit, journeys, quality, redistribution, reporting, scorer, skew, summaries
+from creditpath.session import output_dir
+from creditpath.sources import files, store
+from creditpath.sources.tables import load_inputs, once
 
 ROWS_PER_CHUNK = skew.DEFAULT_ROWS_PER_CHUNK
 
+REQUEST_DOCUMENT = T.StructType(
+    [T.StructField("conversion_id", T.StringType()), T.StructField("request", T.StringType())]
+)
+
+
+def _out(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Default output folder of a job, distinct per landing folder."""
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{output_dir(spark, tag)}/{name}"
+
 
 # ---------------------------------------------------------------- journeys
 
@@ -125,3 +144,328 @@ def channel_metrics_as_coded(spark: SparkSession, base_dir: str, rows_per_chunk:
 def channel_period_totals(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Corrected cost, credit, credited revenue, CPO and ROAS per channel over the whole period."""
     return reporting.period_totals(channel_report_corrected(spark, base_dir, rows_per_chunk))
+
+
+# ---------------------------------------------------------------- summaries
+
+
+def _credited_timeline(t, rows_per_chunk: int) -> journeys.Timeline:
+    return attr.credited_timeline(t.sessions, t.conversions, t.weights, rows_per_chunk)
+
+
+def _timeline(t, rows_per_chunk: int) -> journeys.Timeline:
+    return journeys.build_timeline(
+        journeys.timed_sessions(t.sessions), journeys.timed_conversions(t.conversions), rows_per_chunk=rows_per_chunk
+    )
+
+
+def conversion_credit_summary(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Per conversion: journey length, first and last channel, days to convert and credit."""
+    return summaries.conversion_credit_summary(_credited_timeline(load_inputs(spark, base_dir), rows_per_chunk))
+
+
+def journey_length_distribution(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Conversions and revenue per corrected journey length."""
+    return summaries.journey_length_distribution(_timeline(load_inputs(spark, base_dir), rows_per_chunk))
+
+
+def top_users_by_journey_rows(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, limit: int = 20) -> DataFrame:
+    """The users whose conversions produce the most corrected journey rows."""
+    return summaries.top_users_by_journey_rows(_timeline(load_inputs(spark, base_dir), rows_per_chunk), limit)
+
+
+def session_credit_totals(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Total corrected credit and credited revenue of each session over all its journeys."""
+    t = load_inputs(spark, base_dir)
+    return summaries.session_credit_totals(t.sessions, t.conversions, t.weights, rows_per_chunk)
+
+
+def approx_journey_length_quantiles(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of journey length per conversion date."""
+    return summaries.approx_journey_length_quantiles(_timeline(load_inputs(spark, base_dir), rows_per_chunk))
+
+
+def approx_distinct_users_per_channel_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions and approximate distinct users per channel and session date."""
+    return summaries.approx_distinct_users(load_inputs(spark, base_dir).sessions)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null required columns and repeated keys of each input table."""
+    t = load_inputs(spark, base_dir)
+    return quality.constraint_violations(
+        {"session_sources": t.sessions, "conversions": t.conversions, "session_costs": t.costs}
+    )
+
+
+def quarantine_unparsable_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session and conversion rows whose time text is not a valid HH:mm:ss."""
+    t = load_inputs(spark, base_dir)
+    return quality.unparsable_times(t.sessions, t.conversions)
+
+
+def cost_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions without cost rows, null/NaN and negative costs per date, and orphan cost rows."""
+    t = load_inputs(spark, base_dir)
+    return quality.cost_coverage(t.sessions, t.costs)
+
+
+def conversion_coverage(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Per conversion date: conversions with journeys and why the others have none."""
+    t = load_inputs(spark, base_dir)
+    tl = _timeline(t, rows_per_chunk)
+    return quality.conversion_coverage(t.conversions, t.sessions, tl.conversions)
+
+
+def unweighted_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session channel labels with no weights row, with counts, dates and cost."""
+    t = load_inputs(spark, base_dir)
+    return quality.unweighted_channels(reporting.sessions_with_cost(t.sessions, t.costs), t.weights)
+
+
+def report_reconciliation(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """The corrected report's totals per date against the same totals from the inputs."""
+    t = load_inputs(spark, base_dir)
+    pairs = attr.credited_pairs(t.sessions, t.conversions, t.weights, rows_per_chunk)
+    report = reporting.channel_report(t.sessions, t.costs, _credit_rows(pairs))
+    with_cost = reporting.sessions_with_cost(t.sessions, t.costs)
+    dates = with_cost.select(to_date("event_date").alias("date")).distinct()
+    spend = with_cost.groupBy(to_date("event_date").alias("date")).agg(F.sum("cost").alias("input_cost"))
+    credit_by_date = pairs.groupBy(to_date("event_date").alias("date")).agg(
+        F.sum("ihc").alias("journey_ihc"), F.sum(F.col("ihc") * F.col("revenue")).alias("journey_ihc_revenue")
+    )
+    return quality.report_reconciliation(report, spend, credit_by_date, dates)
+
+
+# ---------------------------------------------------------------- redistribution
+
+
+def _redistributed_pairs(t, rules, rows_per_chunk: int):
+    tl = attr.credited_timeline(t.sessions, t.conversions, t.weights, rows_per_chunk)
+    pairs = journeys.journey_pairs(tl)
+    return redistribution.redistribute(pairs, rules, chunked=tl.hot.count > 0)
+
+
+def _redistribute_one(spark: SparkSession, base_dir: str, rule_id: str, rows_per_chunk: int) -> DataFrame:
+    t = load_inputs(spark, base_dir)
+    rules = redistribution.load_rules(t.rules, rule_id=rule_id)
+    phase = rules[0].phase
+    out = _redistributed_pairs(t, rules, rows_per_chunk)
+    return out.select(
+        "conv_id",
+        "session_id",
+        F.lit(phase).alias("phase"),
+        F.col(phase).alias("credit"),
+        F.col(f"{phase}_redistributed").alias("redistributed"),
+    )
+
+
+def redistribute_earlier(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, rule_id: str = "R001") -> DataFrame:
+    """Move a phase's credit of listed channels to earlier sessions of the same journey (rule R001)."""
+    return _redistribute_one(spark, base_dir, rule_id, rows_per_chunk)
+
+
+def redistribute_any(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, rule_id: str = "R002") -> DataFrame:
+    """Move a phase's credit of listed channels to any eligible session of the journey (rule R002)."""
+    return _redistribute_one(spark, base_dir, rule_id, rows_per_chunk)
+
+
+def redistribute_later(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, rule_id: str = "R003") -> DataFrame:
+    """Move a phase's credit of listed channels to later sessions of the same journey (rule R003)."""
+    return _redistribute_one(spark, base_dir, rule_id, rows_per_chunk)
+
+
+def _rule_set_pairs(spark: SparkSession, base_dir: str, rule_set: str, rows_per_chunk: int):
+    t = load_inputs(spark, base_dir)
+    rules = redistribution.load_rules(t.rules, rule_set=rule_set)
+    out = _redistributed_pairs(t, rules, rows_per_chunk)
+    phases = {r.phase for r in rules}
+    parts = [F.col(f"{p}_redistributed") if p in phases else F.col(p) for p in credit.PHASES]
+    return t, out.withColumn("ihc", (parts[0] + parts[1] + parts[2]) / F.lit(3.0))
+
+
+def attribution_with_rule_set(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, rule_set: str = "standard") -> DataFrame:
+    """Corrected credit after a rule set redistributes each phase, then averaged into ihc."""
+    _, out = _rule_set_pairs(spark, base_dir, rule_set, rows_per_chunk)
+    return out.select("conv_id", "session_id", F.lit(rule_set).alias("rule_set"), "ihc")
+
+
+def channel_report_redistributed(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, rule_set: str = "standard") -> DataFrame:
+    """Corrected channel-day report whose credit is the rule set's redistributed credit."""
+    t, out = _rule_set_pairs(spark, base_dir, rule_set, rows_per_chunk)
+    return reporting.channel_report(t.sessions, t.costs, _credit_rows(out))
+
+
+# ---------------------------------------------------------------- scorer exchange
+
+
+def _standard_rules(t, rule_set: str = "standard"):
+    return redistribution.load_rules(t.rules, rule_set=rule_set)
+
+
+def parse_scorer_responses(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Credit rows of each conversion's latest usable scorer reply.
+
+    Writes the parsed credit table and, apart from it, the unusable replies with
+    their response_id and reason; returns the parsed table read back.
+    """
+    t = load_inputs(spark, base_dir)
+    out = out_dir or _out(spark, base_dir, "scorer_credit")
+    scorer.parsed_credit(t.responses).write.mode("overwrite").parquet(f"{out}/parsed_credit")
+    scorer.unusable_replies(t.responses).write.mode("overwrite").parquet(f"{out}/unusable_replies")
+    return spark.read.parquet(f"{out}/parsed_credit").select(*scorer.PARSED_CREDIT_COLUMNS)
+
+
+def scorer_partial_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every failure the scorer reported, one row per reported error."""
+    return scorer.partial_failures(load_inputs(spark, base_dir).responses)
+
+
+def requests_to_retry(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Conversions with journeys that have no usable scorer reply yet."""
+    t = load_inputs(spark, base_dir)
+    candidates = summaries.with_journeys(_timeline(t, rows_per_chunk)).select("conv_id")
+    return scorer.requests_to_retry(candidates, t.responses)
+
+
+def _scorer_credit_rows(t) -> DataFrame:
+    parsed = scorer.parsed_credit(t.responses)
+    sessions = once(t.sessions, ["session_id"]).select("session_id", "channel_name", "event_date")
+    revenue = once(t.conversions, ["conv_id"]).select(F.col("conv_id").alias("conversion_id"), "revenue")
+    return parsed.join(sessions, "session_id", "inner").join(revenue, "conversion_id", "inner")
+
+
+def channel_report_from_scorer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel-day report whose credit comes from the scorer's parsed replies."""
+    t = load_inputs(spark, base_dir)
+    return reporting.channel_report(t.sessions, t.costs, _scorer_credit_rows(t).select("channel_name", "event_date", "ihc", "revenue"))
+
+
+def compare_local_and_scorer_credit(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Local corrected credit next to the scorer's, per conversion and session with a usable reply."""
+    t = load_inputs(spark, base_dir)
+    parsed = scorer.parsed_credit(t.responses).select(
+        F.col("conversion_id").alias("conv_id"), "session_id", F.col("ihc").alias("scorer_ihc")
+    )
+    replied = parsed.select("conv_id").distinct()
+    convs = t.conversions.join(replied, "conv_id", "left_semi")
+    local = attr.attribution(attr.credited_pairs(t.sessions, convs, t.weights, rows_per_chunk)).select(
+        "conv_id", "session_id", F.col("ihc").alias("local_ihc"), F.lit(True).alias("_local")
+    )
+    j = local.join(parsed.withColumn("_scorer", F.lit(True)), ["conv_id", "session_id"], "full_outer")
+    status = (
+        F.when(F.col("_local").isNotNull() & F.col("_scorer").isNotNull(), F.lit("both"))
+        .when(F.col("_local").isNotNull(), F.lit("local_only"))
+        .otherwise(F.lit("scorer_only"))
+    )
+    return j.select(
+        "conv_id",
+        "session_id",
+        "local_ihc",
+        "scorer_ihc",
+        status.alias("status"),
+        (F.col("scorer_ihc") - F.col("local_ihc")).alias("difference"),
+    )
+
+
+def scoring_request_documents(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, out_dir: str | None = None) -> DataFrame:
+    """One JSON scorer request per conversion with a corrected journey, written as JSON files."""
+    t = load_inputs(spark, base_dir)
+    pairs = journeys.journey_pairs(_timeline(t, rows_per_chunk))
+    docs = scorer.request_documents(pairs, _standard_rules(t))
+    out = out_dir or _out(spark, base_dir, "request_documents")
+    files.write_documents_json(docs, out)
+    return files.read_documents_json(spark, out, REQUEST_DOCUMENT)
+
+
+def request_batches(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, max_journeys: int = 100) -> DataFrame:
+    """Whole corrected journeys packed into request documents of at most ``max_journeys`` conversions."""
+    t = load_inputs(spark, base_dir)
+    tl = _timeline(t, rows_per_chunk)
+    lengths = summaries.with_journeys(tl).select("conv_id", "journey_length")
+    n = lengths.count()
+    # Each hash bucket holds about eight full batches, so numbering stays bucket-local.
+    buckets = max(1, -(-n // (max_journeys * 8)))
+    return scorer.request_batches(journeys.journey_pairs(tl), lengths, _standard_rules(t), max_journeys, buckets)
+
+
+# ---------------------------------------------------------------- files and stored tables
+
+
+def export_channel_metrics_csv(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, path: str | None = None) -> DataFrame:
+    """Write the corrected report with ratios as one header-led CSV file, then read it back."""
+    path = path or _out(spark, base_dir, "channel_reporting_with_metrics.csv")
+    files.write_metrics_csv(channel_metrics_corrected(spark, base_dir, rows_per_chunk), path)
+    return files.read_metrics_csv(spark, path)
+
+
+def export_training_set(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, path: str | None = None) -> DataFrame:
+    """Write corrected journeys as the CSV training set, then read it back with the journey schema."""
+    path = path or _out(spark, base_dir, "ihc_parameter_training_set.csv")
+    files.write_journeys_csv(journeys_corrected(spark, base_dir, rows_per_chunk), path)
+    return files.read_journeys_csv(spark, path)
+
+
+def attribution_from_saved_journeys(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Score journeys read back from the saved training set with the weights."""
+    saved = export_training_set(spark, base_dir, rows_per_chunk)
+    weights = load_inputs(spark, base_dir).weights
+    scored = credit.with_ihc(credit.with_phase_credits(saved, weights, label="channel_label"))
+    return scored.select(F.col("conversion_id").alias("conv_id"), "session_id", "ihc")
+
+
+def replace_output_tables(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, out_dir: str | None = None) -> DataFrame:
+    """Replace the stored attribution and channel report tables; report their sizes and keys."""
+    out = out_dir or _out(spark, base_dir, "tables")
+    att = attribution_corrected(spark, base_dir, rows_per_chunk)
+    rep = channel_report_corrected(spark, base_dir, rows_per_chunk)
+    results = []
+    for name, df in (("attribution_customer_journey", att), ("channel_reporting", rep)):
+        key = schemas.key_of(name)
+        stored = store.replace_table(df, name, f"{out}/{name}", key)
+        results.append(store.key_counts(stored, key).select(F.lit(name).alias("table_name"), "row_count", "distinct_keys"))
+    return results[0].unionByName(results[1])
+
+
+def extract_input_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the three input tables whole into snapshot tables; report rows, keys and null costs."""
+    t = load_inputs(spark, base_dir)
+    out = out_dir or _out(spark, base_dir, "snapshot")
+    parts = []
+    for name in ("conversions", "session_sources", "session_costs"):
+        path = f"{out}/{name}"
+        t.table(name).write.mode("overwrite").parquet(path)
+        snap = spark.read.schema(schemas.INPUTS[name][0]).parquet(path)
+        key = schemas.key_of(name)
+        null_costs = F.count_if(F.col("cost").isNull()) if name == "session_costs" else F.lit(0)
+        parts.append(
+            snap.agg(
+                F.count(F.lit(1)).alias("row_count"),
+                F.count_distinct(*key).alias("distinct_keys"),
+                null_costs.cast("long").alias("null_costs"),
+            ).select(F.lit(name).alias("table_name"), "row_count", "distinct_keys", "null_costs")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def append_input_rows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append landed rows to empty keyed tables, rejecting repeated keys; count both per table."""
+    t = load_inputs(spark, base_dir)
+    out = out_dir or _out(spark, base_dir, "appended")
+    parts = []
+    for name in ("session_sources", "conversions", "session_costs"):
+        target = f"{out}/{name}"
+        batch = t.table(name)
+        spark.createDataFrame([], batch.schema).write.mode("overwrite").parquet(target)
+        store.append_new_keys(batch, target, schemas.key_of(name), f"{out}/{name}_rejects_tmp")
+        stored = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("appended"))
+        total = batch.agg(F.count(F.lit(1)).alias("_rows"))
+        parts.append(
+            stored.crossJoin(total).select(
+                F.lit(name).alias("table_name"), "appended", (F.col("_rows") - F.col("appended")).alias("rejected")
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
