@@ -19,6 +19,7 @@ from creditpath import schemas
 from creditpath.functions.clock import to_date
 from creditpath.operators import attribution as attr
 from creditpath.operators import credit, journeys, quality, redistribution, reporting, scorer, skew, summaries
+from creditpath.plans import incremental, run
 from creditpath.session import output_dir
 from creditpath.sources import files, store
 from creditpath.sources.tables import load_inputs, once
@@ -469,3 +470,27 @@ def append_input_rows(spark: SparkSession, base_dir: str, out_dir: str | None =
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- whole runs and landing
+
+
+def attribution_run_corrected(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, out_dir: str | None = None) -> DataFrame:
+    """The whole corrected run: stored tables, CSV exports; returns the report with ratios."""
+    out = out_dir or _out(spark, base_dir, "run_corrected")
+    return run.run(spark, load_inputs(spark, base_dir), out, "corrected", rows_per_chunk)
+
+
+def attribution_run_as_coded(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, out_dir: str | None = None) -> DataFrame:
+    """The whole run reproducing the original job's behaviour; returns its report with ratios."""
+    out = out_dir or _out(spark, base_dir, "run_as_coded")
+    return run.run(spark, load_inputs(spark, base_dir), out, "as_coded", rows_per_chunk)
+
+
+def load_input_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the landed inputs, publish clean tables, quarantine faulty rows; count per reason."""
+    t = load_inputs(spark, base_dir)
+    out = out_dir or _out(spark, base_dir, "landing")
+    return incremental.load_tables(
+        spark, {"session_sources": t.sessions, "conversions": t.conversions, "session_costs": t.costs}, out
+    )
