@@ -208,15 +208,7 @@ def as_coded_pairs(
         .withColumn("timestamp", instant("event_date", "event_time"))
     )
     c = once(conversions, ["conv_id"]).where(is_clock("conv_time")).withColumn("_conv_tod", clock_seconds("conv_time"))
-    hot = skew.hot_keys(s, ["user_id"], None, rows_per_chunk)
-    s = skew.with_chunk(s, hot, salt=F.col("session_id"))
-    if hot.count > 0:
-        c = skew.chunk_count(c, hot).withColumn(
-            skew.CHUNK, F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
-        ).drop("_chunks")
-    else:
-        c = c.withColumn(skew.CHUNK, F.lit(0))
-    pairs = s.join(c, ["user_id", skew.CHUNK], "inner").where(F.col("_tod") >= F.col("_conv_tod"))
+    pairs = skew.salted_join(s, c, ["user_id"], F.col("_tod") >= F.col("_conv_tod"), rows_per_chunk, salt="session_id")
     return pairs.withColumns(
         {
             "conversion_id": F.col("conv_id"),
@@ -257,3 +249,18 @@ def nest_journeys(journeys: DataFrame) -> DataFrame:
     )
     nested = journeys.groupBy("conversion_id").agg(F.array_sort(F.collect_list(record)).alias("_records"))
     return nested.select("conversion_id", F.transform("_records", lambda r: r["_r"]).alias("sessions"))
+
+
+def pairs_before(sessions: DataFrame, conversions: DataFrame, rows_per_chunk: int = skew.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Journey rows (without the last-session flag) of timed sessions and timed conversions.
+
+    A plain range join on user and instant, salted for hot users; used where new
+    rows must be paired with stored ones, as in incremental and streaming runs.
+    """
+    c = conversions.select(
+        "user_id", "conv_id", "conv_date", "conv_time", "revenue", "conv_timestamp", F.col("_secs").alias("_conv_secs")
+    )
+    pairs = skew.salted_join(
+        sessions, c, ["user_id"], F.col("_secs") < F.col("_conv_secs"), rows_per_chunk, salt="session_id"
+    )
+    return pairs.withColumns({"conversion_id": F.col("conv_id"), "channel_label": F.col("channel_name")})

@@ -153,3 +153,28 @@ def running_sums(
         *([F.col(f"{n}_total") for n in filled] if totals else []),
     )
     return out
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: list[str],
+    condition: Column | None = None,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    salt: str | None = None,
+) -> DataFrame:
+    """Inner join of a side that may hold hot keys with a side holding few rows per key.
+
+    Rows of a hot key on the big side are spread over hash salts of ``salt``
+    (a column of the big side) and the small side's rows of that key are copied
+    to every salt, so no task joins a whole hot key. ``condition`` filters the
+    joined rows.
+    """
+    hot = hot_keys(big, key, None, rows_per_chunk)
+    if hot.count == 0:
+        joined = big.join(small, key, "inner")
+    else:
+        b = with_chunk(big, hot, salt=F.col(salt))
+        s = chunk_count(small, hot).withColumn(CHUNK, F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))).drop("_chunks")
+        joined = b.join(s, [*key, CHUNK], "inner").drop(CHUNK)
+    return joined.where(condition) if condition is not None else joined

@@ -23,6 +23,7 @@ from creditpath.plans import incremental, run
 from creditpath.session import output_dir
 from creditpath.sources import files, store
 from creditpath.sources.tables import load_inputs, once
+from creditpath.streaming import jobs as stream_jobs
 
 ROWS_PER_CHUNK = skew.DEFAULT_ROWS_PER_CHUNK
 
@@ -494,3 +495,37 @@ def load_input_tables(spark: SparkSession, base_dir: str, out_dir: str | None =
     return incremental.load_tables(
         spark, {"session_sources": t.sessions, "conversions": t.conversions, "session_costs": t.costs}, out
     )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_channel_day_costs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running spend per channel and session date while sessions and costs stream in."""
+    return stream_jobs.channel_day_costs(spark, base_dir, out_dir or _out(spark, base_dir, "stream_channel_day_costs"))
+
+
+def stream_journeys_corrected(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Corrected journey rows emitted as sessions and conversions stream in."""
+    return stream_jobs.journeys_stream(spark, base_dir, out_dir or _out(spark, base_dir, "stream_journeys_corrected"))
+
+
+def stream_channel_report_corrected(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The corrected channel-day report kept current while its inputs stream in."""
+    weights = load_inputs(spark, base_dir).weights
+    return stream_jobs.channel_report_stream(
+        spark, base_dir, out_dir or _out(spark, base_dir, "stream_channel_report_corrected"), weights
+    )
+
+
+def stream_scorer_responses(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parsed credit of the latest usable scorer reply per conversion, as replies stream in."""
+    return stream_jobs.scorer_responses_stream(spark, base_dir, out_dir or _out(spark, base_dir, "stream_scorer_responses"))
+
+
+def stream_scoring_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One scorer request document per conversion as conversions stream in, never twice."""
+    t = load_inputs(spark, base_dir)
+    return stream_jobs.scoring_requests_stream(
+        spark, base_dir, out_dir or _out(spark, base_dir, "stream_scoring_requests"), t.sessions, t.rules
+    )
