@@ -18,7 +18,7 @@ from creditpath import schemas
 
 from creditpath.functions.clock import to_date
 from creditpath.operators import attribution as attr
-from creditpath.operators import credit, journeys, quality, redistribution, reporting, scorer, skew, summaries
+from creditpath.operators import credit, journeys, quality, redistribution, reporting, scorer, skew, summaries, training
 from creditpath.plans import incremental, run
 from creditpath.session import output_dir
 from creditpath.sources import files, store
@@ -529,3 +529,12 @@ def stream_scoring_requests(spark: SparkSession, base_dir: str, out_dir: str | N
     return stream_jobs.scoring_requests_stream(
         spark, base_dir, out_dir or _out(spark, base_dir, "stream_scoring_requests"), t.sessions, t.rules
     )
+
+
+# ---------------------------------------------------------------- weight training
+
+
+def train_ihc_weights(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, prior: float = training.DEFAULT_PRIOR) -> DataFrame:
+    """Learn per-channel initializer, holder and closer weights from the corrected journeys."""
+    pairs = journeys.journey_pairs(_timeline(load_inputs(spark, base_dir), rows_per_chunk))
+    return training.learn_weights(pairs, prior)
