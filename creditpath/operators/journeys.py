@@ -20,13 +20,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditpath import schemas
 from creditpath.functions.clock import clock_seconds, instant, instant_seconds, is_clock
 from creditpath.functions.ratios import valid_amount
 from creditpath.operators import skew
+from creditpath.session import checkpoint_dir
 from creditpath.sources.tables import once
 
 SESSION_KIND = 1
@@ -37,20 +38,22 @@ CONVERSION_COLUMNS = [f.name for f in schemas.CONVERSIONS.fields]
 
 
 def timed_sessions(sessions: DataFrame) -> DataFrame:
-    """Sessions once each, with their instant; rows without a valid instant are dropped."""
+    """Sessions with their instant; rows without a valid instant are dropped.
+
+    Exact repeats are kept here and dropped by :func:`build_timeline`, where a
+    copy sorts next to its original, so no shuffle on the session key is needed.
+    """
     return (
-        once(sessions, ["session_id"])
-        .withColumn("timestamp", instant("event_date", "event_time"))
+        sessions.withColumn("timestamp", instant("event_date", "event_time"))
         .withColumn("_secs", instant_seconds("event_date", "event_time"))
         .where(F.col("_secs").isNotNull())
     )
 
 
 def timed_conversions(conversions: DataFrame) -> DataFrame:
-    """Conversions once each, with their instant; rows without a valid instant are dropped."""
+    """Conversions with their instant; rows without a valid instant are dropped (repeats as above)."""
     return (
-        once(conversions, ["conv_id"])
-        .withColumn("conv_timestamp", instant("conv_date", "conv_time"))
+        conversions.withColumn("conv_timestamp", instant("conv_date", "conv_time"))
         .withColumn("_secs", instant_seconds("conv_date", "conv_time"))
         .where(F.col("_secs").isNotNull())
     )
@@ -106,20 +109,28 @@ def build_timeline(
     tl = s_tl.unionByName(c_tl, allowMissingColumns=True)
     hot = skew.hot_keys(tl, ["user_id"], F.col("_secs"), rows_per_chunk)
     tl = skew.with_chunk(tl, hot, split=F.col("_secs"))
+    chunked = hot.count > 0
+    order = [F.col("_secs"), F.col("_kind"), F.col("_id")]
+    # Exact repeats share (instant, kind, id), so each copy follows its original in
+    # the window order; dropping them here reuses the window's own shuffle and sort.
+    same_order = Window.partitionBy(*(["user_id", skew.CHUNK] if chunked else ["user_id"])).orderBy(*order)
+    row_id = F.struct("_kind", "_id")
+    tl = (
+        tl.withColumn("_copy", F.coalesce(F.lag(row_id).over(same_order) == row_id, F.lit(False)))
+        .where(~F.col("_copy"))
+        .drop("_copy")
+    )
     is_session = F.col("_kind") == SESSION_KIND
     values = {"position": F.when(is_session, F.lit(1)).otherwise(F.lit(0))}
     for name, expr in running.items():
         values[name] = F.when(is_session, expr)
     for name, expr in conversion_running.items():
         values[name] = F.when(~is_session, expr)
-    ranked = skew.running_sums(
-        tl,
-        ["user_id"],
-        [F.col("_secs"), F.col("_kind"), F.col("_id")],
-        values,
-        chunked=hot.count > 0,
-        totals=bool(conversion_running),
-    )
+    ranked = skew.running_sums(tl, ["user_id"], order, values, chunked=chunked, totals=bool(conversion_running))
+    # Both sides of the journey join read this one copy: the ranking is computed
+    # once and the lineage is cut before the pairs are produced.
+    checkpoint_dir(ranked.sparkSession)
+    ranked = ranked.checkpoint(eager=True)
     ranked_sessions = ranked.where(is_session).select(
         *s_cols,
         "_secs",
@@ -148,9 +159,11 @@ def journey_pairs(timeline: Timeline) -> DataFrame:
     convs = timeline.conversions
     if timeline.hot.count > 0:
         convs = convs.withColumn(skew.CHUNK, F.explode(F.sequence(F.lit(0), F.col(skew.CHUNK))))
-    pairs = timeline.sessions.join(convs, ["user_id", skew.CHUNK], "inner").where(
-        F.col("position") <= F.col("journey_length")
-    )
+        keys = ["user_id", skew.CHUNK]
+    else:
+        convs = convs.drop(skew.CHUNK)
+        keys = ["user_id"]
+    pairs = timeline.sessions.join(convs, keys, "inner").where(F.col("position") <= F.col("journey_length"))
     return pairs.withColumns(
         {
             "conversion_id": F.col("conv_id"),
