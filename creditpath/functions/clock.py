@@ -7,6 +7,8 @@ and invalid rows get a null instant instead of an error.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,22 +50,33 @@ def clock_seconds(text: Column | str) -> Column:
     )
 
 
-def instant(date_text: Column | str, time_text: Column | str) -> Column:
-    """The wall-clock instant of a date and a clock time, as ``timestamp_ntz``.
-
-    Null unless both texts are valid. No session time zone is involved.
-    """
-    d, t = _col(date_text), _col(time_text)
-    return F.when(is_clock(t) & is_date(d), F.concat(d, F.lit(" "), t).try_cast("timestamp_ntz"))
+def date_days(text: Column | str) -> Column:
+    """Days since 1970-01-01 of a real ``yyyy-MM-dd`` date, else null."""
+    t = _col(text)
+    return F.when(F.coalesce(t.rlike(DATE_PATTERN), F.lit(False)), F.unix_date(t.try_cast("date")))
 
 
 def instant_seconds(date_text: Column | str, time_text: Column | str) -> Column:
     """Seconds since 1970-01-01 00:00:00 of the wall-clock instant, as a long.
 
-    Strictly increasing with the instant, which makes it a safe sort and split key.
+    Null unless both texts are valid. Each text is matched and parsed once, and
+    the value increases strictly with the instant, which makes it a safe sort and
+    split key.
     """
-    d, t = _col(date_text), _col(time_text)
-    return F.when(
-        is_clock(t) & is_date(d),
-        F.unix_date(d.try_cast("date")).cast("long") * SECONDS_PER_DAY + clock_seconds(t),
-    )
+    return date_days(date_text).cast("long") * SECONDS_PER_DAY + clock_seconds(time_text)
+
+
+EPOCH = datetime.datetime(1970, 1, 1)
+
+
+def seconds_to_timestamp(seconds: Column | str) -> Column:
+    """The ``timestamp_ntz`` of seconds since 1970-01-01 00:00:00 (no time zone involved)."""
+    return F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=_col(seconds))
+
+
+def instant(date_text: Column | str, time_text: Column | str) -> Column:
+    """The wall-clock instant of a date and a clock time, as ``timestamp_ntz``.
+
+    Null unless both texts are valid. No session time zone is involved.
+    """
+    return seconds_to_timestamp(instant_seconds(date_text, time_text))

@@ -24,10 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditpath import schemas
-from creditpath.functions.clock import clock_seconds, instant, instant_seconds, is_clock
+from creditpath.functions.clock import clock_seconds, instant, instant_seconds, is_clock, seconds_to_timestamp
 from creditpath.functions.ratios import valid_amount
 from creditpath.operators import skew
-from creditpath.session import checkpoint_dir
 from creditpath.sources.tables import once
 
 SESSION_KIND = 1
@@ -44,18 +43,18 @@ def timed_sessions(sessions: DataFrame) -> DataFrame:
     copy sorts next to its original, so no shuffle on the session key is needed.
     """
     return (
-        sessions.withColumn("timestamp", instant("event_date", "event_time"))
-        .withColumn("_secs", instant_seconds("event_date", "event_time"))
+        sessions.withColumn("_secs", instant_seconds("event_date", "event_time"))
         .where(F.col("_secs").isNotNull())
+        .withColumn("timestamp", seconds_to_timestamp("_secs"))
     )
 
 
 def timed_conversions(conversions: DataFrame) -> DataFrame:
     """Conversions with their instant; rows without a valid instant are dropped (repeats as above)."""
     return (
-        conversions.withColumn("conv_timestamp", instant("conv_date", "conv_time"))
-        .withColumn("_secs", instant_seconds("conv_date", "conv_time"))
+        conversions.withColumn("_secs", instant_seconds("conv_date", "conv_time"))
         .where(F.col("_secs").isNotNull())
+        .withColumn("conv_timestamp", seconds_to_timestamp("_secs"))
     )
 
 
@@ -129,8 +128,7 @@ def build_timeline(
     ranked = skew.running_sums(tl, ["user_id"], order, values, chunked=chunked, totals=bool(conversion_running))
     # Both sides of the journey join read this one copy: the ranking is computed
     # once and the lineage is cut before the pairs are produced.
-    checkpoint_dir(ranked.sparkSession)
-    ranked = ranked.checkpoint(eager=True)
+    ranked = skew.cut_lineage(ranked)
     ranked_sessions = ranked.where(is_session).select(
         *s_cols,
         "_secs",

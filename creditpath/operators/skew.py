@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,8 +63,7 @@ def hot_keys(
     """Find keys holding more than ``rows_per_chunk`` rows.
 
     The statistics are a partial-then-final aggregate, so the hot key itself is
-    pre-aggregated in every task before the shuffle. The small result is
-    checkpointed, which makes later chunk assignment read one fixed copy.
+    pre-aggregated in every task before the shuffle.
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
     if split is not None:
@@ -73,11 +73,28 @@ def hot_keys(
     cols = [*key, chunks.alias("_chunks")]
     if split is not None:
         cols += ["_lo", "_hi"]
-    checkpoint_dir(df.sparkSession)
-    table = stats.select(*cols).checkpoint(eager=True)
+    # Exact counts, minima and maxima are deterministic, so the table needs no
+    # checkpoint; it is kept in memory so that counting it and joining it read one
+    # computation, and rebuilt from its lineage if an executor is lost.
+    table = stats.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     return HotKeys(table, table.count(), list(key))
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
+
+    A reliable checkpoint writes its partitions in a second job; persisting first
+    lets that job read the computed rows instead of recomputing them. The
+    checkpointed frame keeps ``df``'s partitioning, so joins on the same key need
+    no new shuffle.
+    """
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
+
+
 def with_chunk(df: DataFrame, hot: HotKeys, split: Column | None = None, salt: Column | None = None) -> DataFrame:
     """Add ``_chunk``: 0 for ordinary keys, a chunk number for hot keys.
 
