@@ -60,6 +60,8 @@ REFERENCE_SQL = {
     "stream_channel_report_corrected": "channel_report_corrected",
     "stream_scorer_responses": "parse_scorer_responses",
     "train_ihc_weights": "train_ihc_weights",
+    "load_input_tables": "load_input_tables",
+    "replace_output_tables": "replace_output_tables",
 }
 
 
