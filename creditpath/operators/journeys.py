@@ -219,7 +219,15 @@ def as_coded_pairs(
         .withColumn("timestamp", instant("event_date", "event_time"))
     )
     c = once(conversions, ["conv_id"]).where(is_clock("conv_time")).withColumn("_conv_tod", clock_seconds("conv_time"))
-    pairs = skew.salted_join(s, c, ["user_id"], F.col("_tod") >= F.col("_conv_tod"), rows_per_chunk, salt="session_id")
+    pairs = skew.salted_join(
+        s,
+        c,
+        ["user_id"],
+        F.col("_tod") >= F.col("_conv_tod"),
+        rows_per_chunk,
+        salt="session_id",
+        stats_from=sessions.select("user_id"),
+    )
     return pairs.withColumns(
         {
             "conversion_id": F.col("conv_id"),

@@ -179,15 +179,17 @@ def salted_join(
     condition: Column | None = None,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     salt: str | None = None,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join of a side that may hold hot keys with a side holding few rows per key.
 
     Rows of a hot key on the big side are spread over hash salts of ``salt``
     (a column of the big side) and the small side's rows of that key are copied
     to every salt, so no task joins a whole hot key. ``condition`` filters the
-    joined rows.
+    joined rows. ``stats_from`` may name a cheaper frame whose key counts bound
+    the big side's (such as the raw table before deduplication and joins).
     """
-    hot = hot_keys(big, key, None, rows_per_chunk)
+    hot = hot_keys(stats_from if stats_from is not None else big, key, None, rows_per_chunk)
     if hot.count == 0:
         joined = big.join(small, key, "inner")
     else:
