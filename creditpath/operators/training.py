@@ -12,7 +12,8 @@ if the role were filled in proportion to the flagged sessions overall.
 
 ``prior`` pulls channels with little data towards 1, the neutral weight. All
 counts come from one grouped aggregate of the journey rows, so the work is a
-partial aggregate per task followed by a tiny final one.
+partial aggregate per task followed by a tiny final one; the totals over all
+channels are read from that small result as six numbers.
 """
 
 from __future__ import annotations
@@ -51,17 +52,18 @@ def learn_weights(journey_rows: DataFrame, prior: float = DEFAULT_PRIOR) -> Data
         aggs.append(F.count_if(flagged).alias(f"_flagged_{phase}"))
         aggs.append(F.count_if(flagged & roles[phase]).alias(f"_in_role_{phase}"))
     per_channel = journey_rows.groupBy("channel_label").agg(*aggs)
+    # The six totals over all channels are one aggregated row, read as plain numbers.
     totals = per_channel.agg(
-        *[F.sum(f"_flagged_{p}").alias(f"_flagged_total_{p}") for p in PHASE_FLAGS],
-        *[F.sum(f"_in_role_{p}").alias(f"_in_role_total_{p}") for p in PHASE_FLAGS],
-    )
-    joined = per_channel.crossJoin(F.broadcast(totals))
+        *[F.sum(f"_flagged_{p}").alias(f"flagged_{p}") for p in PHASE_FLAGS],
+        *[F.sum(f"_in_role_{p}").alias(f"in_role_{p}") for p in PHASE_FLAGS],
+    ).first()
+    joined = per_channel
     weights = {}
     for p in PHASE_FLAGS:
-        expected = F.when(
-            F.col(f"_flagged_total_{p}") > 0,
-            F.col(f"_flagged_{p}") * F.col(f"_in_role_total_{p}") / F.col(f"_flagged_total_{p}"),
-        ).otherwise(F.lit(0.0))
+        flagged_total = totals[f"flagged_{p}"] or 0
+        in_role_total = totals[f"in_role_{p}"] or 0
+        share = in_role_total / flagged_total if flagged_total else 0.0
+        expected = F.col(f"_flagged_{p}") * F.lit(float(share))
         weights[f"{p}_weight"] = (F.col(f"_in_role_{p}") + F.lit(prior)) / (expected + F.lit(prior))
     return joined.select(
         F.col("channel_label").alias("channel"),

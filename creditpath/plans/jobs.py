@@ -463,10 +463,13 @@ def append_input_rows(spark: SparkSession, base_dir: str, out_dir: str | None =
         batch = t.table(name)
         spark.createDataFrame([], batch.schema).write.mode("overwrite").parquet(target)
         store.append_new_keys(batch, target, schemas.key_of(name), f"{out}/{name}_rejects_tmp")
-        stored = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("appended"))
-        total = batch.agg(F.count(F.lit(1)).alias("_rows"))
+        stored = spark.read.parquet(target).select(F.lit(True).alias("_stored"))
+        landed = batch.select(F.lit(False).alias("_stored"))
+        counts = stored.unionByName(landed).agg(
+            F.count_if(F.col("_stored")).alias("appended"), F.count_if(~F.col("_stored")).alias("_rows")
+        )
         parts.append(
-            stored.crossJoin(total).select(
+            counts.select(
                 F.lit(name).alias("table_name"), "appended", (F.col("_rows") - F.col("appended")).alias("rejected")
             )
         )
