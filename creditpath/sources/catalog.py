@@ -22,7 +22,12 @@ TABLES = {
 
 
 def create_tables(spark: SparkSession, location: str, database: str | None = None) -> list[str]:
-    """Create the five tables under ``location`` unless they exist; return their names."""
+    """Create the five tables under ``location`` unless they exist; return their names.
+
+    With ``database`` the tables go into that database, created if absent.
+    """
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     made = []
     for name, schema in TABLES.items():
         qualified = f"`{database}`.`{name}`" if database else f"`{name}`"

@@ -10,11 +10,12 @@ from creditpath.sources import catalog, jdbc
 
 def test_create_tables_is_idempotent(spark):
     location = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tables"
-    assert catalog.create_tables(spark, location) == list(catalog.TABLES)
-    catalog.create_tables(spark, location)
-    got = spark.table("session_sources").schema
+    database = "creditpath_catalog_check"
+    assert catalog.create_tables(spark, location, database) == list(catalog.TABLES)
+    catalog.create_tables(spark, location, database)
+    got = spark.table(f"{database}.session_sources").schema
     assert [f.name for f in got.fields] == [f.name for f in schemas.SESSION_SOURCES.fields]
-    assert spark.table("channel_reporting").count() == 0
+    assert spark.table(f"{database}.channel_reporting").count() == 0
 
 
 def test_key_range_predicates_cover_every_key_once(spark):
