@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creditpath.llm.blocks import Blocks, in_earlier_block, in_other_blocks
-from creditpath.llm.text import column_bytes, covered, in_earlier_text, landmarks, spread, windows_at, word_ids, words
+from creditpath.llm.text import all_window_ids, column_bytes, covered, in_earlier_text, landmarks, spread, windows_at, word_ids, words
 
 COLUMNS = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
@@ -39,32 +39,33 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, with_kept: bool =
     def read(table: pa.Table):
         data, offsets = column_bytes(table["text"])
         starts, ends, lengths = words(data, offsets)
-        return data, starts, ends, lengths, word_ids(data, starts, ends)
+        units = word_ids(data, starts, ends)
+        return data, starts, ends, lengths, all_window_ids(lambda a, b: units[a:b], len(units), least)
 
     def short_windows(table: pa.Table):
-        *_, lengths, units = read(table)
-        return np.unique(landmarks(units, lengths, width, least)[2]), None
+        *_, lengths, grams = read(table)
+        return np.unique(landmarks(grams, lengths, width, least)[2]), None
 
-    def alive(units: np.ndarray, lengths: np.ndarray, heard: bytes) -> tuple[np.ndarray, bytes]:
+    def alive(grams: np.ndarray, lengths: np.ndarray, heard: bytes) -> tuple[np.ndarray, bytes]:
         """Places of full windows whose shortest part is repeated, and the answers of later levels."""
-        starts, ends, values = landmarks(units, lengths, width, least)
+        starts, ends, values = landmarks(grams, lengths, width, least)
         keys, where, runs = np.unique(values, return_inverse=True, return_counts=True)
         split = len(heard) - len(keys)
         repeated = (np.frombuffer(heard, np.uint8)[split:] > 0) | (runs > 1)
         return spread(starts[repeated[where]], ends[repeated[where]]), heard[:split]
 
-    def halves(units: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def halves(grams: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the first and of the last half of each window."""
-        return windows_at(units, places, half), windows_at(units, places + width - half, half)
+        return windows_at(grams, places, half, least), windows_at(grams, places + width - half, half, least)
 
     def half_windows(table: pa.Table, heard: bytes):
-        *_, lengths, units = read(table)
-        return np.unique(np.concatenate(halves(units, alive(units, lengths, heard)[0]))), None
+        *_, lengths, grams = read(table)
+        return np.unique(np.concatenate(halves(grams, alive(grams, lengths, heard)[0]))), None
 
-    def doubled(units: np.ndarray, lengths: np.ndarray, heard: bytes) -> tuple[np.ndarray, np.ndarray, bytes]:
+    def doubled(grams: np.ndarray, lengths: np.ndarray, heard: bytes) -> tuple[np.ndarray, np.ndarray, bytes]:
         """Places and numbers of the full windows both halves of which are repeated, and the last level's answers."""
-        places, heard = alive(units, lengths, heard)
-        first, last = halves(units, places)
+        places, heard = alive(grams, lengths, heard)
+        first, last = halves(grams, places)
         keys = np.unique(np.concatenate([first, last]))
         split = len(heard) - len(keys)
         a, b = np.searchsorted(keys, first), np.searchsorted(keys, last)
@@ -72,20 +73,20 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, with_kept: bool =
         where = np.concatenate([a, b])[once]
         repeated = (np.frombuffer(heard, np.uint8)[split:] > 0) | (np.bincount(where, minlength=len(keys)) > 1)
         places = places[repeated[a] & repeated[b]]
-        return places, windows_at(units, places, width), heard[:split]
+        return places, windows_at(grams, places, width, least), heard[:split]
 
     def full_windows(table: pa.Table, heard: bytes):
-        *_, lengths, units = read(table)
-        return np.unique(doubled(units, lengths, heard)[1]), None
+        *_, lengths, grams = read(table)
+        return np.unique(doubled(grams, lengths, heard)[1]), None
 
     def cut(table: pa.Table, heard: bytes) -> pa.Table:
-        data, starts, ends, lengths, units = read(table)
-        places, numbers, earlier = doubled(units, lengths, heard)
+        data, starts, ends, lengths, grams = read(table)
+        places, numbers, earlier = doubled(grams, lengths, heard)
         ids = table["doc_id"].to_numpy()
         offsets = np.r_[0, np.cumsum(lengths)]
         repeated = in_earlier_text(numbers, np.searchsorted(offsets, places, side="right") - 1, ids)
         repeated |= np.frombuffer(earlier, np.uint8)[np.searchsorted(np.unique(numbers), numbers)] > 0
-        kept = ~covered(len(units), places[repeated], width)
+        kept = ~covered(len(starts), places[repeated], width)
         raw, rows = data.tobytes(), []
         for doc_id, a, b in zip(ids.tolist(), offsets[:-1], offsets[1:], strict=True):
             left = kept[a:b]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U = np.uint64
 ODD = U(0x9E3779B97F4A7C15)
@@ -34,6 +37,17 @@ def column_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.nda
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in parts with about ``size`` bytes of text, so that arrays made from them stay small."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < len(ends):
+            last = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size)))
+            yield batch.slice(at, last - at)
+            at = last
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers."""
     x = (x ^ (x >> U(32))) * U(0xD6E8FEB86659FD93)
@@ -119,24 +133,36 @@ def window_starts(lengths: np.ndarray, width: int) -> np.ndarray:
     return ok
 
 
-def landmarks(units: np.ndarray, lengths: np.ndarray, width: int, gram: int, step: int = 1 << 18) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows that have the same smallest ``gram``-unit window inside.
+def all_window_ids(units: Callable[[int, int], np.ndarray], count: int, length: int, step: int = 1 << 16) -> np.ndarray:
+    """``window_ids`` of all ``count`` units, some at a time; ``units`` gives those from one place to another."""
+    out = np.empty(max(0, count - length + 1), U)
+    for at in range(0, len(out), step):
+        out[at : at + step] = window_ids(units(at, min(count, at + step + length - 1)), length)
+    return out
+
+
+def landmarks(grams: np.ndarray, lengths: np.ndarray, width: int, gram: int, step: int = 1 << 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows of ``width`` units with the same smallest ``gram``-unit window inside.
 
-    Equal windows have the same one, wherever they lie. Returns the first and the end
-    place of each run, and the number of its ``gram``-unit window.
+    ``grams`` has the numbers of the short windows. Equal windows have the same smallest
+    one, wherever they lie. Returns the first and the end place of each run, and the
+    number of its short window.
     """
-    ok = window_starts(lengths, width)
-    starts, ends, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, U)]
-    for first in range(0, len(units) - width + 1, step):
-        part = units[first : first + step + width - 1]
-        places = np.flatnonzero(ok[first : first + len(part) - width + 1])
-        if len(places):
-            low = smallest(mix(window_ids(part, gram)), width - gram + 1)[places]
-            heads = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (np.diff(places) > 1)])
-            starts.append(places[heads] + first)
-            ends.append(places[np.r_[heads[1:], len(places)] - 1] + first + 1)
-            values.append(low[heads])
-    return np.concatenate(starts), np.concatenate(ends), np.concatenate(values)
+    inside, count = width - gram + 1, max(0, len(grams) + gram - width)
+    heads, low = [np.zeros(0, np.int64)], np.empty(count, U)
+    for at in range(0, count, step):
+        part = low[at : at + step]
+        part[:] = smallest(mix(grams[at : at + len(part) + inside - 1]), inside)
+        heads.append(np.flatnonzero(part[1:] != part[:-1]) + at + 1)
+    begin = np.cumsum(lengths) - lengths
+    end = begin + lengths - width + 1
+    begin, end = begin[lengths >= width], end[lengths >= width]
+    starts = np.unique(np.concatenate([*heads, np.arange(0, count, step), begin, end]))
+    text = np.searchsorted(begin, starts, side="right") - 1
+    ok = (text >= 0) & (starts < count)
+    ok[ok] = starts[ok] < end[text[ok]]
+    ends = np.r_[starts[1:], count][: len(starts)]
+    return starts[ok], ends[ok], mix(low[starts[ok]] + ODD)  # spread again, as smallest numbers are all small
 
 
 def spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -145,13 +171,12 @@ def spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def windows_at(units: np.ndarray, places: np.ndarray, width: int, step: int = 1 << 18) -> np.ndarray:
-    """The numbers of the ``width``-unit windows that start at ``places``, in order."""
-    out = np.empty(len(places), U)
-    for first in range(0, len(units), step):
-        a, b = np.searchsorted(places, [first, first + step])
-        if b > a:
-            out[a:b] = window_ids(units[first : first + step + width - 1], width)[places[a:b] - first]
+def windows_at(grams: np.ndarray, places: np.ndarray, width: int, gram: int) -> np.ndarray:
+    """Numbers of the windows of ``width`` units at ``places``, from those of the ``gram``-unit windows inside."""
+    out = grams[places]
+    for offset in range(gram, width, gram):
+        out = out * ODD + grams[places + min(offset, width - gram)]
+        out ^= out >> U(31)
     return out
 
 
