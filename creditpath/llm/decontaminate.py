@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditpath.llm.text import ALNUM, LOWER, ODD, column_bytes, mix, word_ids, words
+from creditpath.llm.text import ALNUM, LOWER, ODD, column_bytes, mix, portions, word_ids, words
 
 #: 1: the word counts; 0: it may differ. Each has 8 words that count.
 MASKS = ("11111111", "110110101101", "1101010011011", "11100101001011")
@@ -46,7 +46,7 @@ def _seeds(units: np.ndarray, lengths: np.ndarray, masks: tuple[str, ...]) -> It
 
 def _hits(batches: Iterator[pa.RecordBatch], name: str, masks: tuple[str, ...], table: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """A row for each seed that is in the table (None: for all), with the words around it."""
-    for batch in batches:
+    for batch in portions(batches):
         data, offsets = column_bytes(batch["text"])
         data = LOWER[data]
         starts, ends, lengths = words(data, offsets, ALNUM)

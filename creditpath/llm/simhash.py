@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from creditpath.llm.components import components
 from creditpath.llm.storage import stored
-from creditpath.llm.text import LOWER, column_bytes, words
+from creditpath.llm.text import LOWER, column_bytes, portions, words
 
 DISTANCE = 3
 GROUP = 4096
@@ -45,7 +45,7 @@ FINE = [(-1, _mask(segments, 4)) for segments in combinations(range(16), 13)]
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     shifts = np.arange(64, dtype=U)
-    for batch in batches:
+    for batch in portions(batches):
         data, offsets = column_bytes(batch["text"])
         data = LOWER[data]
         starts, ends, lengths = words(data, offsets)
