@@ -6,7 +6,8 @@ of all rows. Windows partitioned by such a key would sort all of its rows in one
 task, so instead:
 
 * keys with more than ``rows_per_chunk`` rows are split into time chunks, each a
-  contiguous range of the split column (ties stay together);
+  contiguous range of the split column with about as many rows as the others
+  (ties stay together);
 * running sums are computed per ``(key, chunk)`` window and then shifted by the
   total of the key's earlier chunks, taken from a small per-chunk aggregate.
 
@@ -26,9 +27,10 @@ from creditpath.session import checkpoint_dir
 
 # A window task sorts at most about this many rows of one key.
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
-# Hot keys are cut into this many times more chunks than their row count needs,
-# so that an uneven spread over time still leaves chunks near the target size.
+# Hot keys are cut into this many times more chunks than their row count needs.
 OVERSPLIT = 4
+# A hot key has at most this many chunks along an order: each row is compared with their bounds.
+MAX_RANGES = 256
 # Largest row count of a lookup side that is broadcast to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -47,7 +49,7 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys that need splitting: key columns, split range and chunk count."""
+    """Keys that need splitting: key columns, chunk count and, along an order, the bounds between chunks."""
 
     table: DataFrame
     count: int
@@ -65,19 +67,22 @@ def hot_keys(
     The statistics are a partial-then-final aggregate, so the hot key itself is
     pre-aggregated in every task before the shuffle.
     """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if split is not None:
-        aggs += [F.min(split).alias("_lo"), F.max(split).alias("_hi")]
-    stats = df.groupBy(*key).agg(*aggs).where(F.col("_n") > rows_per_chunk)
+    stats = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
     chunks = F.ceil(F.col("_n") * OVERSPLIT / rows_per_chunk).cast("int")
-    cols = [*key, chunks.alias("_chunks")]
-    if split is not None:
-        cols += ["_lo", "_hi"]
-    # Exact counts, minima and maxima are deterministic, so the table needs no
-    # checkpoint; it is kept in memory so that counting it and joining it read one
-    # computation, and rebuilt from its lineage if an executor is lost.
-    table = stats.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    return HotKeys(table, table.count(), list(key))
+    table = stats.select(*key, chunks.alias("_chunks")).persist(StorageLevel.MEMORY_AND_DISK)
+    count = table.count()
+    if split is None or count == 0:
+        return HotKeys(table, count, list(key))
+    # Equal shares of the rows, whatever their spread over time: quantiles of the hot keys only.
+    side = F.broadcast(table) if count <= MAX_BROADCAST_ROWS else table
+    ranks = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    bounds = df.join(side, key, "inner").groupBy(*key, "_chunks").agg(F.percentile_approx(split, ranks, 4 * MAX_RANGES).alias("_all"))
+    n = F.least(F.col("_chunks"), F.lit(MAX_RANGES))
+    places = F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.get("_all", F.floor(i * MAX_RANGES / n).cast("int") - 1))
+    cuts = F.when(n > 1, F.array_distinct(places)).otherwise(F.slice("_all", 1, 0))
+    # Kept once, so that every reader cuts the keys at the same places.
+    table = cut_lineage(bounds.select(*key, cuts.alias("_cuts")).withColumn("_chunks", F.size("_cuts") + 1))
+    return HotKeys(table, count, list(key))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -98,8 +103,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def with_chunk(df: DataFrame, hot: HotKeys, split: Column | None = None, salt: Column | None = None) -> DataFrame:
     """Add ``_chunk``: 0 for ordinary keys, a chunk number for hot keys.
 
-    With ``split`` the chunk is an equal-width range of the split column, so the
-    chunks of a key follow its order. With ``salt`` (no order needed) the chunk
+    With ``split`` the chunk is a range of the split column with an equal share of
+    the key's rows, so the chunks of a key follow its order. With ``salt`` (no order needed) the chunk
     is the salt hash modulo the key's chunk count.
     """
     if hot.count == 0:
@@ -107,13 +112,11 @@ def with_chunk(df: DataFrame, hot: HotKeys, split: Column | None = None, salt: C
     joined = df.join(_lookup(hot, hot.table), hot.key, "left")
     n = F.col("_chunks")
     if split is not None:
-        width = (F.col("_hi") - F.col("_lo")).cast("double") + 1.0
-        pos = F.floor((split.cast("double") - F.col("_lo").cast("double")) * n / width).cast("int")
-        hot_chunk = F.least(n - 1, F.greatest(F.lit(0), pos))
+        hot_chunk = F.size(F.filter("_cuts", lambda cut: cut < split))
     else:
         hot_chunk = F.pmod(F.xxhash64(salt), n).cast("int")
     out = joined.withColumn(CHUNK, F.when(n.isNull(), F.lit(0)).otherwise(hot_chunk))
-    return out.drop("_chunks", "_lo", "_hi")
+    return out.drop("_chunks", "_cuts")
 
 
 def _lookup(hot: HotKeys, table: DataFrame) -> DataFrame:
@@ -136,8 +139,9 @@ def running_sums(
     values: dict[str, Column],
     chunked: bool = True,
     totals: bool = False,
+    backwards: bool = False,
 ) -> DataFrame:
-    """Inclusive running sums of ``values`` along ``order`` within ``key``.
+    """Inclusive running sums of ``values`` along ``order`` within ``key``, from its end if ``backwards``.
 
     Rows must carry ``_chunk`` (see :func:`with_chunk`): chunks of one key must
     follow the order. Each ``(key, chunk)`` is windowed on its own and shifted by
@@ -145,6 +149,7 @@ def running_sums(
     ``<name>_total``, the sum over the whole key. Null values count as 0.
     """
     local_key = [*key, CHUNK] if chunked else list(key)
+    order = [c.desc() for c in order] if backwards else order
     w = Window.partitionBy(*local_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = {name: F.coalesce(v, F.lit(0)) for name, v in values.items()}
     local = df.select("*", *[F.sum(v).over(w).alias(f"_local_{n}") for n, v in filled.items()])
@@ -157,7 +162,7 @@ def running_sums(
             out = out.select("*", *[F.sum(v).over(wk).alias(f"{n}_total") for n, v in filled.items()])
         return out
     per_chunk = df.groupBy(*local_key).agg(*[F.sum(v).alias(f"_chunk_{n}") for n, v in filled.items()])
-    before = Window.partitionBy(*key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*key).orderBy(F.col(CHUNK).desc() if backwards else F.col(CHUNK)).rowsBetween(Window.unboundedPreceding, -1)
     offsets_cols = [F.coalesce(F.sum(f"_chunk_{n}").over(before), F.lit(0)).alias(f"_offset_{n}") for n in filled]
     if totals:
         whole = Window.partitionBy(*key)

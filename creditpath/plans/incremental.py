@@ -1,9 +1,9 @@
 """Incremental maintenance of the stored outputs.
 
 * New conversions only: score the conversions whose conv_id is not yet in the
-  stored attribution table and append their rows. Safe to rerun: a finished run
-  leaves no conversion unscored, and a stopped append wrote nothing (writes are
-  all-or-nothing), so the next run picks the same conversions again.
+  stored attribution table and append their rows. New rows are first written to a
+  folder of their own; if the append then stops part-way, the next run adds those
+  of them that are missing, by their full key.
 * Report merge: recompute the corrected report and upsert it by channel and date,
   so that late sessions and conversions update past days.
 * Landing: validate input tables, keep exact repeats once, quarantine faulty rows
@@ -36,11 +36,18 @@ def append_new_conversions(
     Journeys depend only on the buyer's sessions, so scoring the new conversions
     alone gives the same rows as scoring everything.
     """
+    pending = f"{table_path}_pending"
+    key = schemas.key_of("attribution_customer_journey")
+    if store.is_complete(spark, pending):
+        stored = store.read_stored(spark, table_path, schemas.ATTRIBUTION)
+        missing = spark.read.schema(schemas.ATTRIBUTION).parquet(pending).join(stored.select(*key), key, "left_anti")
+        skew.cut_lineage(missing).select(*schemas.ATTRIBUTION.names).write.mode("append").parquet(table_path)
     stored = store.read_stored(spark, table_path, schemas.ATTRIBUTION)
     done = stored.select("conv_id").distinct()
     new = conversions.join(done, "conv_id", "left_anti")
     rows = attr.attribution(attr.credited_pairs(sessions, new, weights, rows_per_chunk))
-    rows.write.mode("append").parquet(table_path)
+    rows.write.mode("overwrite").parquet(pending)
+    spark.read.schema(schemas.ATTRIBUTION).parquet(pending).write.mode("append").parquet(table_path)
     return spark.read.schema(schemas.ATTRIBUTION).parquet(table_path)
 
 

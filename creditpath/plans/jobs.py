@@ -462,6 +462,8 @@ def append_input_rows(spark: SparkSession, base_dir: str, out_dir: str | None =
         target = f"{out}/{name}"
         batch = t.table(name)
         spark.createDataFrame([], batch.schema).write.mode("overwrite").parquet(target)
+        no_rejects = spark.createDataFrame([], batch.schema).withColumn("reason", F.lit("duplicate_key"))
+        no_rejects.write.mode("overwrite").parquet(f"{out}/{name}_rejects_tmp")
         store.append_new_keys(batch, target, schemas.key_of(name), f"{out}/{name}_rejects_tmp")
         stored = spark.read.parquet(target).select(F.lit(True).alias("_stored"))
         landed = batch.select(F.lit(False).alias("_stored"))
