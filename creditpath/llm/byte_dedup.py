@@ -3,10 +3,10 @@
 All places of all texts start in buckets of equal first bytes. A bucket's identifier
 depends on its content alone, so all machines agree on it. Identifiers are refined by
 pairing each with the identifier found some bytes later, each level reusing the last: 1,
-2, 4, 8 and 16 bytes, then the whole window from the 16-byte identifiers at later offsets.
+2, 4, 8, 16 and 20 bytes, then the whole window from 20-byte identifiers at later offsets.
 
 Buckets are sorted over the corpus twice. The first time, each window is stood for by the
-smallest 16-byte bucket inside it, which equal windows have in common. Neighbouring windows
+smallest 20-byte bucket inside it, which equal windows have in common. Neighbouring windows
 mostly share it, so one place is sent for each run of them, with an identifier of all the
 bytes around it. A run that an earlier block of documents has byte for byte is settled, and
 so is one whose bucket has no other member. Only buckets whose members go on differently
@@ -61,7 +61,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 50, with_kept: bool = Fa
     each other, and a null doc_id counts as the largest number. An empty table gives an
     empty one.
     """
-    gram = 1 << max(0, (width // 3).bit_length() - 1)
+    gram = max(1, 2 * width // 5)
     blocks = Blocks(docs)
 
     def runs(table: pa.Table):
