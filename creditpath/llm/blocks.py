@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditpath.llm.storage import in_small_batches
+
 MESSAGES = "part int, block int, keys binary, counts binary"
 ANSWERS = "block int, part int, answers binary"
 LAST_ID = 2**63 - 1
@@ -31,7 +33,7 @@ class Blocks:
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = 2 << 20, part_bytes: int = 8 << 20, also: tuple[str, ...] = ()):
-        docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *also)
+        docs = in_small_batches(docs).select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *also)
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         count, self.parts = int(size // block_bytes) + 1, int(size // part_bytes) + 8
         as_double = docs.withColumn("at", F.col("doc_id").cast("double"))

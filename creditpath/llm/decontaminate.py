@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditpath.llm.storage import in_small_batches
 from creditpath.llm.text import ALNUM, LOWER, ODD, column_bytes, mix, portions, word_ids, words
 
 #: 1: the word counts; 0: it may differ. Each has 8 words that count.
@@ -115,7 +116,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _hits(batches, "doc_id", masks, np.unpackbits(shared.value).view(bool))
 
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     hits = docs.mapInArrow(find, f"doc_id long, {columns}")
     other = seeds.select("seed", "item_id", F.col("back").alias("item_back"), F.col("around").alias("item_around"), F.col("n_words").alias("item_words"))
     pairs = hits.join(other, "seed").mapInArrow(lambda batches: _overlaps(batches, least_words, share), "doc_id long, item_id long, at long, n_equal long")

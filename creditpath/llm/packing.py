@@ -24,7 +24,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from creditpath.llm.storage import stored
+from creditpath.llm.storage import in_small_batches, stored
+from creditpath.llm.text import portions
 
 LENGTH = 4096
 #: Documents that a tribe packs, islands of a tribe, plans of an island, generations of an epoch and epochs of a round.
@@ -32,7 +33,7 @@ TRIBE, ISLANDS, PLANS, GENERATIONS, EPOCHS = 2000, 2, 4, 6, 2
 #: Bins filled to this share are final after a round.
 FULL = 0.998
 #: Words whose tokens a worker remembers.
-MEMORY = 1_000_000
+MEMORY = 400_000
 
 _known: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
 
@@ -50,18 +51,23 @@ def _token_bytes(path: str, texts: list[str]) -> Iterator[bytes]:
     parts = [[text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split() for text in texts]
     if len(seen) > MEMORY:
         seen.clear()
-    new = list({word for own in parts for word in own if word not in seen})
-    for at in range(0, len(new), 4096):
-        some = new[at : at + 4096]
+    new = {word for own in parts for word in own if word not in seen}
+    # A mark after a word is a token of its own, and case does not count.
+    plain = {word: word[:-1].lower() for word in new if word[-1:] in (",", ".") and word[:-1].isascii() and word[:-1].isalpha()}
+    own_ids = list((new - plain.keys() | set(plain.values()) | {",", "."}) - seen.keys())
+    for at in range(0, len(own_ids), 4096):
+        some = own_ids[at : at + 4096]
         for word, code in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
             seen[word] = np.array(code.ids, "<u4").tobytes()
+    for word, stem in plain.items():
+        seen[word] = seen[stem] + seen[word[-1]]
     for own in parts:
         yield b"".join([seen[word] for word in own])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, length: int, end: int) -> Iterator[pa.RecordBatch]:
     last = np.array([end], "<u4").tobytes()
-    for batch in batches:
+    for batch in portions(batches):
         ids, texts = batch["doc_id"].to_pylist(), [x or "" for x in batch["text"].to_pylist()]
         rows = []
         for doc_id, code in zip(ids, _token_bytes(path, texts), strict=True):
@@ -203,7 +209,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = 1) ->
     text is the end token alone; repeated rows are packed one by one. An empty table
     gives an empty one.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     pieces = stored(docs.mapInArrow(lambda batches: _pieces(batches, tokenizer, length, end), "doc_id long, piece int, start long, length long, ids_crc32 long"))
     done = pieces.where(F.col("length") == length).select(*ITEM, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     open_items = pieces.where(F.col("length") < length)

@@ -19,6 +19,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditpath.llm.storage import in_small_batches
+from creditpath.llm.text import portions
+
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]*[0-9])[A-Za-z0-9_+/.-]{12,}={0,2}")
 WORD = re.compile(r"[^\W\d_]+")
 #: Characters read on each side of a candidate.
@@ -59,7 +62,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     """Every string of the pattern with its place and features."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             rows: list[list] = [[], [], [], [], [], []]
             for doc_id, key, text in zip(*(batch[x].to_pylist() for x in ("doc_id", "text_hash", "text")), strict=True):
                 for match in CANDIDATE.finditer(text):
@@ -68,7 +71,7 @@ def candidates(docs: DataFrame) -> DataFrame:
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(rows, kinds, strict=True)], [x.split()[0] for x in FOUND.split(", ")])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    rows = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
     return rows.where(F.col("text").rlike("[0-9]")).mapInArrow(find, FOUND)
 
 

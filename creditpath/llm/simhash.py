@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from creditpath.llm.components import components
-from creditpath.llm.storage import stored
+from creditpath.llm.storage import in_small_batches, stored
 from creditpath.llm.text import LOWER, column_bytes, portions, words
 
 DISTANCE = 3
@@ -67,7 +67,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[p
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """(doc_id, fingerprint as a signed 64-bit number) of each document."""
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return docs.mapInArrow(lambda batches: _fingerprints(batches, shingle), "doc_id long, fingerprint long")
 
 
