@@ -46,6 +46,60 @@ def credited_pairs(
     return journeys.journey_pairs(credited_timeline(sessions, conversions, weights, rows_per_chunk))
 
 
+def credit_in_journeys(
+    sessions: DataFrame,
+    conversions: DataFrame,
+    weights: DataFrame,
+    later: bool = True,
+    rows_per_chunk: int = skew.DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Per session in a journey: ``journeys`` that hold it, ``ihc`` and ``ihc_revenue`` over all of them.
+
+    Credit depends on the session alone, so its sum over journeys is a product. Sessions and
+    conversions carry their moment as ``_secs``; for ``later`` see
+    :func:`creditpath.operators.journeys.with_conversion_sums`.
+    """
+    c = conversions.select("user_id", "conv_id", "_secs", "revenue")
+    values = {"journeys": F.lit(1), "_revenue": F.col("revenue")}
+    held = journeys.with_conversion_sums(sessions, c, values, later, rows_per_chunk).where("journeys > 0")
+    scored = credit.with_ihc(credit.with_phase_credits(held, weights, label="channel_name"))
+    return scored.select(
+        "session_id",
+        "channel_name",
+        "event_date",
+        "journeys",
+        (F.col("ihc") * F.col("journeys")).alias("ihc"),
+        (F.col("ihc") * F.col("_revenue")).alias("ihc_revenue"),
+    )
+
+
+def normalized_credit_in_journeys(
+    sessions: DataFrame,
+    conversions: DataFrame,
+    weights: DataFrame,
+    rows_per_chunk: int = skew.DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Like :func:`credit_in_journeys` with each conversion's credit rescaled to sum to 1.
+
+    A session's rescaled credit is its own over the conversion's total, so its sum over
+    journeys needs only the sum of ``1 / total`` (and ``revenue / total``) of later conversions.
+    """
+    tl = credited_timeline(sessions, conversions, weights, rows_per_chunk)
+    one = tl.conversions.withColumn("_one", F.lit(1.0))
+    share = credit.normalized("_one", f"{CREDIT_TOTAL}_before", f"{CREDIT_COUNT}_before")
+    c = one.select("user_id", "conv_id", F.col("_conv_secs").alias("_secs"), "revenue", share.alias("_share"))
+    s = tl.sessions.select("session_id", "user_id", "_secs", "channel_name", "event_date", F.col("ihc").alias("_credit"))
+    values = {"_shares": F.col("_share"), "_revenue": F.col("_share") * F.col("revenue")}
+    held = journeys.with_conversion_sums(s, c, values, rows_per_chunk=rows_per_chunk)
+    return held.select(
+        "session_id",
+        "channel_name",
+        "event_date",
+        (F.col("_credit") * F.col("_shares")).alias("ihc"),
+        (F.col("_credit") * F.col("_revenue")).alias("ihc_revenue"),
+    )
+
+
 def attribution(pairs: DataFrame) -> DataFrame:
     """conv_id, session_id, ihc of credited journey rows."""
     return pairs.select("conv_id", "session_id", "ihc")

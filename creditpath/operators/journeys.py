@@ -13,7 +13,8 @@ each conversion the number of sessions before it, its journey length. A
 session belongs to a conversion's journey exactly when its position is at most
 that length, and it is the journey's last session when the two are equal.
 Running sums of session credit along the same timeline give each conversion's
-total credit without grouping journey rows.
+total credit without grouping journey rows, and sums of conversions against time
+give each session the number and revenue of the journeys that hold it.
 """
 
 from __future__ import annotations
@@ -77,72 +78,80 @@ class Timeline:
     running: tuple[str, ...]
 
 
+TIME_ORDER = ["_secs", "_kind", "_id"]
+
+
+def _merged(
+    sessions: DataFrame, conversions: DataFrame, rows_per_chunk: int, backwards: bool = False
+) -> tuple[DataFrame, skew.HotKeys]:
+    """Sessions and conversions of every user in one table, each once, ready for running sums.
+
+    Exact repeats share (instant, kind, id), so each copy follows its original in the
+    window order; dropping them here reuses the shuffle and sort of the running sums,
+    which must run in the same direction for that.
+    """
+    s = sessions.withColumns({"_kind": F.lit(SESSION_KIND), "_id": F.col("session_id")})
+    c = conversions.withColumns({"_kind": F.lit(CONVERSION_KIND), "_id": F.col("conv_id")})
+    both = s.unionByName(c, allowMissingColumns=True)
+    hot = skew.hot_keys(both, ["user_id"], F.col("_secs"), rows_per_chunk)
+    both = skew.with_chunk(both, hot, split=F.col("_secs"))
+    order = [F.col(c).desc() if backwards else F.col(c) for c in TIME_ORDER]
+    same_order = Window.partitionBy(*(["user_id", skew.CHUNK] if hot.count else ["user_id"])).orderBy(*order)
+    row_id = F.struct("_kind", "_id")
+    copy = F.coalesce(F.lag(row_id).over(same_order) == row_id, F.lit(False))
+    return both.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy"), hot
+
+
+def with_conversion_sums(
+    sessions: DataFrame,
+    conversions: DataFrame,
+    values: dict[str, Column],
+    later: bool = True,
+    rows_per_chunk: int = skew.DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Every session once, with sums of ``values`` over the conversions whose journeys hold it.
+
+    Those are the user's conversions after the session or, without ``later``, the ones
+    up to and including its moment. Both sides carry that moment as ``_secs``. The sums
+    run along the timeline, so no row is made for a pair of session and conversion.
+    """
+    both, hot = _merged(sessions, conversions, rows_per_chunk, backwards=later)
+    of_conversions = {n: F.when(F.col("_kind") == CONVERSION_KIND, v) for n, v in values.items()}
+    order = [F.col(c) for c in TIME_ORDER]
+    summed = skew.running_sums(both, ["user_id"], order, of_conversions, chunked=hot.count > 0, backwards=later)
+    return summed.where(F.col("_kind") == SESSION_KIND).select(*sessions.columns, *values)
+
+
 def build_timeline(
     sessions: DataFrame,
     conversions: DataFrame,
     running: dict[str, Column] | None = None,
     rows_per_chunk: int = skew.DEFAULT_ROWS_PER_CHUNK,
-    conversion_running: dict[str, Column] | None = None,
 ) -> Timeline:
     """Rank sessions and conversions per user along time (see module docs).
 
     ``sessions`` may carry extra columns (such as credit); ``running`` maps names
     to expressions over session columns whose running sums are wanted.
-    ``conversion_running`` does the same over conversion columns; for those every
-    session also gets ``<name>_total``, the user's total, so that
-    ``<name>_total - <name>`` sums the conversions after the session, that is
-    the conversions whose journeys contain it.
     ``sessions`` and ``conversions`` must already be timed (see
     :func:`timed_sessions`, :func:`timed_conversions`).
     """
     running = dict(running or {})
-    conversion_running = dict(conversion_running or {})
-    s_cols = [c for c in sessions.columns if c not in ("_secs",)]
-    c_cols = [c for c in conversions.columns if c not in ("_secs", "user_id")]
-    s_tl = sessions.select(
-        "_secs", F.lit(SESSION_KIND).alias("_kind"), F.col("session_id").alias("_id"), *s_cols
-    )
-    c_tl = conversions.select(
-        "user_id", "_secs", F.lit(CONVERSION_KIND).alias("_kind"), F.col("conv_id").alias("_id"), *c_cols
-    )
-    tl = s_tl.unionByName(c_tl, allowMissingColumns=True)
-    hot = skew.hot_keys(tl, ["user_id"], F.col("_secs"), rows_per_chunk)
-    tl = skew.with_chunk(tl, hot, split=F.col("_secs"))
-    chunked = hot.count > 0
-    order = [F.col("_secs"), F.col("_kind"), F.col("_id")]
-    # Exact repeats share (instant, kind, id), so each copy follows its original in
-    # the window order; dropping them here reuses the window's own shuffle and sort.
-    same_order = Window.partitionBy(*(["user_id", skew.CHUNK] if chunked else ["user_id"])).orderBy(*order)
-    row_id = F.struct("_kind", "_id")
-    tl = (
-        tl.withColumn("_copy", F.coalesce(F.lag(row_id).over(same_order) == row_id, F.lit(False)))
-        .where(~F.col("_copy"))
-        .drop("_copy")
-    )
+    both, hot = _merged(sessions, conversions, rows_per_chunk)
     is_session = F.col("_kind") == SESSION_KIND
-    values = {"position": F.when(is_session, F.lit(1)).otherwise(F.lit(0))}
+    values = {"position": F.when(is_session, F.lit(1))}
     for name, expr in running.items():
         values[name] = F.when(is_session, expr)
-    for name, expr in conversion_running.items():
-        values[name] = F.when(~is_session, expr)
-    ranked = skew.running_sums(tl, ["user_id"], order, values, chunked=chunked, totals=bool(conversion_running))
+    order = [F.col(c) for c in TIME_ORDER]
+    ranked = skew.running_sums(both, ["user_id"], order, values, chunked=hot.count > 0)
     # Both sides of the journey join read this one copy: the ranking is computed
     # once and the lineage is cut before the pairs are produced.
     ranked = skew.cut_lineage(ranked)
-    ranked_sessions = ranked.where(is_session).select(
-        *s_cols,
-        "_secs",
-        skew.CHUNK,
-        F.col("position").cast("int").alias("position"),
-        *running,
-        *[c for n in conversion_running for c in (n, f"{n}_total")],
-    )
+    ranked_sessions = ranked.where(is_session).select(*sessions.columns, skew.CHUNK, "position", *running)
     ranked_conversions = ranked.where(~is_session).select(
-        "user_id",
-        *c_cols,
+        *[c for c in conversions.columns if c != "_secs"],
         F.col("_secs").alias("_conv_secs"),
         skew.CHUNK,
-        F.col("position").cast("int").alias("journey_length"),
+        F.col("position").alias("journey_length"),
         *[F.col(n).alias(f"{n}_before") for n in running],
     )
     return Timeline(ranked_sessions, ranked_conversions, hot, tuple(running))
@@ -191,8 +200,8 @@ def journey_positions(
     return journey_pairs(tl).select(
         "conversion_id",
         "session_id",
-        "position",
-        "journey_length",
+        F.col("position").cast("int").alias("position"),
+        F.col("journey_length").cast("int").alias("journey_length"),
         (F.col("position") == 1).alias("is_first"),
         (F.col("position") == F.col("journey_length")).alias("is_last"),
     )

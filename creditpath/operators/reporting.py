@@ -4,9 +4,9 @@ The report is built from two small aggregates rather than from one wide join:
 
 * spend: sessions (once each) left-joined to their cost row on session_id, both
   sides already hash partitioned by that key, then summed per channel and day;
-* credit: journey rows summed per session channel and day straight after the
-  join that produced them, so journey rows are pre-aggregated in every task and
-  never shuffled whole.
+* credit: each session's credit over all journeys that hold it, summed per
+  channel and day. It comes from sums along the users' timelines, so journey rows
+  are never made for a report.
 
 The as-coded report multiplies spend and credit through a user-level join. It is
 computed with eager aggregation: per session the credit rows are counted, per
@@ -47,9 +47,12 @@ def credit_by_channel_day(credit_rows: DataFrame, ihc: str = "ihc", revenue: str
     ``credit_rows`` has channel_name, event_date, a credit column and the revenue
     of the credit's own conversion.
     """
-    return credit_rows.groupBy(*REPORT_KEY).agg(
-        F.sum(ihc).alias("ihc"), F.sum(F.col(ihc) * F.col(revenue)).alias("ihc_revenue")
-    )
+    credit = F.col(ihc)
+    return _by_channel_day(credit_rows.select(*REPORT_KEY, credit.alias("ihc"), (credit * F.col(revenue)).alias("ihc_revenue")))
+
+
+def _by_channel_day(credited: DataFrame) -> DataFrame:
+    return credited.groupBy(*REPORT_KEY).agg(F.sum("ihc").alias("ihc"), F.sum("ihc_revenue").alias("ihc_revenue"))
 
 
 def combine(spend: DataFrame, credit: DataFrame) -> DataFrame:
@@ -69,18 +72,30 @@ def channel_report(sessions: DataFrame, costs: DataFrame, credit_rows: DataFrame
     return combine(spend_by_channel_day(sessions, costs).drop("sessions"), credit_by_channel_day(credit_rows))
 
 
+def session_report(sessions: DataFrame, costs: DataFrame, credited: DataFrame) -> DataFrame:
+    """Corrected report from ``ihc`` and ``ihc_revenue`` already summed per session."""
+    return combine(spend_by_channel_day(sessions, costs).drop("sessions"), _by_channel_day(credited))
+
+
 def channel_report_as_coded(
     sessions: DataFrame, costs: DataFrame, attribution: DataFrame, conversions: DataFrame
+) -> DataFrame:
+    """As-coded report of attribution rows (session_id, ihc), one per journey row."""
+    credited = attribution.groupBy("session_id").agg(F.count(F.lit(1)).alias("journeys"), F.sum("ihc").alias("ihc"))
+    return session_report_as_coded(sessions, costs, credited, conversions)
+
+
+def session_report_as_coded(
+    sessions: DataFrame, costs: DataFrame, credited: DataFrame, conversions: DataFrame
 ) -> DataFrame:
     """Report as the original job computes it.
 
     For a session with cost x, n credit rows whose non-null ihc sum to A, and a
     user with m conversions of total revenue R, the session adds
     x * max(n, 1) * max(m, 1) to cost, A * max(m, 1) to ihc and A * R to ihc_revenue.
+    ``credited`` has n as journeys and A as ihc, one row per session with credit rows.
     """
-    per_session = attribution.groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("ihc").alias("_a")
-    )
+    per_session = credited.select("session_id", F.col("journeys").alias("_n"), F.col("ihc").alias("_a"))
     s = sessions_with_cost(sessions, costs).join(per_session, "session_id", "left")
     by_user = s.groupBy("user_id", *REPORT_KEY).agg(
         F.sum(F.col("cost") * F.greatest(F.coalesce(F.col("_n"), F.lit(0)), F.lit(1))).alias("_cost"),

@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from creditpath.functions.clock import SECONDS_PER_DAY, to_date
 from creditpath.operators import attribution as attr
-from creditpath.operators import journeys, skew
+from creditpath.operators import journeys
 from creditpath.sources.tables import once
 
-CONVERSIONS_AFTER = "_convs"
-REVENUE_AFTER = "_revenue"
-
 
 def with_journeys(timeline: journeys.Timeline) -> DataFrame:
     """Conversions that have at least one journey row."""
@@ -41,7 +38,7 @@ def conversion_credit_summary(timeline: journeys.Timeline) -> DataFrame:
     First and last session are looked up by (user_id, position), a unique key, so
     a user with many sessions causes no skew. Needs a credited timeline.
     """
-    convs = with_journeys(timeline).withColumn("_first_position", F.lit(1))
+    convs = with_journeys(timeline).withColumn("_first_position", F.lit(1).cast("long"))
     first = _session_at(timeline, "_first_position", "first")
     last = _session_at(timeline, "journey_length", "last")
     joined = convs.join(first, ["user_id", "_first_position"], "left").join(last, ["user_id", "journey_length"], "left")
@@ -90,36 +87,49 @@ def top_users_by_journey_rows(timeline: journeys.Timeline, limit: int = 20) -> D
     )
 
 
-def session_credit_totals(sessions, conversions, weights, rows_per_chunk: int = skew.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def session_credit_totals(credited: DataFrame) -> DataFrame:
     """Per session in at least one journey: how many journeys hold it, its credit and credited revenue.
 
-    The conversions whose journeys hold a session are exactly the user's
-    conversions after it on the timeline, so counts and revenue come from running
-    sums of conversions instead of from journey rows.
+    ``credited`` is the result of :func:`creditpath.operators.attribution.credit_in_journeys`.
     """
-    tl = journeys.build_timeline(
-        attr.credited_sessions(sessions, weights),
-        journeys.timed_conversions(conversions),
-        rows_per_chunk=rows_per_chunk,
-        conversion_running={CONVERSIONS_AFTER: F.lit(1), REVENUE_AFTER: F.col("revenue")},
-    )
-    s = tl.sessions.select(
-        "session_id",
-        "channel_name",
-        "event_date",
-        "ihc",
-        (F.col(f"{CONVERSIONS_AFTER}_total") - F.col(CONVERSIONS_AFTER)).cast("long").alias("journeys"),
-        (F.col(f"{REVENUE_AFTER}_total") - F.col(REVENUE_AFTER)).alias("_revenue_after"),
-    ).where(F.col("journeys") > 0)
-    ihc = F.coalesce(F.col("ihc"), F.lit(0.0))
-    return s.select(
+    return credited.select(
         "session_id",
         "channel_name",
         to_date("event_date").alias("date"),
         "journeys",
-        (ihc * F.col("journeys")).alias("ihc"),
-        (ihc * F.col("_revenue_after")).alias("ihc_revenue"),
+        F.coalesce("ihc", F.lit(0.0)).alias("ihc"),
+        F.coalesce("ihc_revenue", F.lit(0.0)).alias("ihc_revenue"),
+    )
+
+
+def channel_transitions(timeline: journeys.Timeline, in_journeys: DataFrame) -> DataFrame:
+    """Steps between consecutive sessions of journeys per pair of channels, start and conversion included.
+
+    A user's journeys are prefixes of one session list, so a step from one session to the
+    next belongs to every journey that holds the second, and the journeys with at least one
+    step of a pair of channels are those that hold its earliest. ``in_journeys`` has
+    session_id, journeys and revenue: the number and revenue of the conversions whose
+    journeys hold each session. from_channel is null at the start, to_channel at the conversion.
+    """
+    sessions = timeline.sessions.select("session_id", "user_id", "position", F.col("channel_name").alias("to_channel"))
+    before = sessions.select("user_id", (F.col("position") + 1).alias("position"), F.col("to_channel").alias("from_channel"))
+    steps = sessions.join(in_journeys, "session_id").join(before, ["user_id", "position"], "left")
+    pair = ["from_channel", "to_channel"]
+    per_user = steps.groupBy("user_id", *pair).agg(
+        F.sum("journeys").alias("steps"),
+        F.max("journeys").alias("conversions"),
+        F.min_by("revenue", "position").alias("revenue"),
+    )
+    last = sessions.select("user_id", F.col("position").alias("journey_length"), F.col("to_channel").alias("from_channel"))
+    final = with_journeys(timeline).join(last, ["user_id", "journey_length"]).select(
+        "from_channel",
+        F.lit(None).cast("string").alias("to_channel"),
+        F.lit(1).cast("long").alias("steps"),
+        F.lit(1).cast("long").alias("conversions"),
+        "revenue",
     )
+    both = per_user.drop("user_id").unionByName(final)
+    return both.groupBy(*pair).agg(*[F.sum(c).alias(c) for c in ("steps", "conversions", "revenue")])
 
 
 def approx_journey_length_quantiles(timeline: journeys.Timeline, accuracy: int = 10000) -> DataFrame:

@@ -19,7 +19,7 @@ from creditpath import schemas
 from creditpath.functions.clock import to_date
 from creditpath.operators import attribution as attr
 from creditpath.operators import credit, journeys, quality, redistribution, reporting, scorer, skew, summaries, training
-from creditpath.plans import incremental, run
+from creditpath.plans import incremental, presets, run
 from creditpath.session import output_dir
 from creditpath.sources import files, store
 from creditpath.sources.tables import load_inputs, once
@@ -103,34 +103,32 @@ def attribution_as_coded(spark: SparkSession, base_dir: str, rows_per_chunk: int
 # ---------------------------------------------------------------- reports
 
 
-def _credit_rows(pairs: DataFrame, ihc: str = "ihc") -> DataFrame:
-    return pairs.select("channel_name", "event_date", F.col(ihc).alias("ihc"), "revenue")
+def _report(spark: SparkSession, base_dir: str, preset: str, rows_per_chunk: int) -> DataFrame:
+    t = load_inputs(spark, base_dir)
+    return presets.report_with(t.sessions, t.costs, t.conversions, t.weights, preset, rows_per_chunk)
 
 
 def channel_report_corrected(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Cost, credit and credited revenue per channel and session date (corrected)."""
-    t = load_inputs(spark, base_dir)
-    pairs = attr.credited_pairs(t.sessions, t.conversions, t.weights, rows_per_chunk)
-    return reporting.channel_report(t.sessions, t.costs, _credit_rows(pairs))
+    return _report(spark, base_dir, "corrected", rows_per_chunk)
 
 
 def channel_report_as_coded(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Channel-day report with cost and credit multiplied through the user-level join."""
-    t = load_inputs(spark, base_dir)
-    return reporting.channel_report_as_coded(
-        t.sessions, t.costs, _as_coded_attribution(t, rows_per_chunk), t.conversions
-    )
+    return _report(spark, base_dir, "as_coded", rows_per_chunk)
 
 
 def channel_report_normalized(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Corrected report whose credit is normalised per conversion."""
     t = load_inputs(spark, base_dir)
-    pairs = attr.credited_pairs(t.sessions, t.conversions, t.weights, rows_per_chunk)
-    rows = pairs.withColumn(
-        "ihc_normalized",
-        credit.normalized("ihc", f"{attr.CREDIT_TOTAL}_before", f"{attr.CREDIT_COUNT}_before"),
-    )
-    return reporting.channel_report(t.sessions, t.costs, _credit_rows(rows, "ihc_normalized"))
+    credited = attr.normalized_credit_in_journeys(t.sessions, t.conversions, t.weights, rows_per_chunk)
+    return reporting.session_report(t.sessions, t.costs, credited)
+
+
+def attribution_run_with_options(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """What each way of building journeys and the report does to it: five reports, one option changed in each."""
+    t = load_inputs(spark, base_dir)
+    return presets.metrics_per_changed_option(t.sessions, t.costs, t.conversions, t.weights, rows_per_chunk)
 
 
 def channel_metrics_corrected(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
@@ -155,6 +153,14 @@ def _credited_timeline(t, rows_per_chunk: int) -> journeys.Timeline:
     return attr.credited_timeline(t.sessions, t.conversions, t.weights, rows_per_chunk)
 
 
+def _lengths(t, rows_per_chunk: int) -> journeys.Timeline:
+    """A timeline for summaries of conversions: no more of a session than its place is kept."""
+    sessions = journeys.timed_sessions(t.sessions.select("session_id", "user_id", "event_date", "event_time"))
+    return journeys.build_timeline(
+        sessions.select("session_id", "user_id", "_secs"), journeys.timed_conversions(t.conversions), rows_per_chunk=rows_per_chunk
+    )
+
+
 def _timeline(t, rows_per_chunk: int) -> journeys.Timeline:
     return journeys.build_timeline(
         journeys.timed_sessions(t.sessions), journeys.timed_conversions(t.conversions), rows_per_chunk=rows_per_chunk
@@ -168,23 +174,35 @@ def conversion_credit_summary(spark: SparkSession, base_dir: str, rows_per_chunk
 
 def journey_length_distribution(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Conversions and revenue per corrected journey length."""
-    return summaries.journey_length_distribution(_timeline(load_inputs(spark, base_dir), rows_per_chunk))
+    return summaries.journey_length_distribution(_lengths(load_inputs(spark, base_dir), rows_per_chunk))
 
 
 def top_users_by_journey_rows(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, limit: int = 20) -> DataFrame:
     """The users whose conversions produce the most corrected journey rows."""
-    return summaries.top_users_by_journey_rows(_timeline(load_inputs(spark, base_dir), rows_per_chunk), limit)
+    return summaries.top_users_by_journey_rows(_lengths(load_inputs(spark, base_dir), rows_per_chunk), limit)
 
 
 def session_credit_totals(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Total corrected credit and credited revenue of each session over all its journeys."""
     t = load_inputs(spark, base_dir)
-    return summaries.session_credit_totals(t.sessions, t.conversions, t.weights, rows_per_chunk)
+    s, c = journeys.timed_sessions(t.sessions), journeys.timed_conversions(t.conversions)
+    return summaries.session_credit_totals(attr.credit_in_journeys(s, c, t.weights, rows_per_chunk=rows_per_chunk))
+
+
+def channel_transitions(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """How buyers move from channel to channel on the way to an order."""
+    t = load_inputs(spark, base_dir)
+    s = journeys.timed_sessions(t.sessions).select("session_id", "user_id", "_secs", "channel_name")
+    c = journeys.timed_conversions(t.conversions).select("user_id", "conv_id", "_secs", "revenue")
+    values = {"journeys": F.lit(1), "revenue_after": F.col("revenue")}
+    held = journeys.with_conversion_sums(s, c, values, rows_per_chunk=rows_per_chunk).where("journeys > 0")
+    in_journeys = held.select("session_id", "journeys", F.col("revenue_after").alias("revenue"))
+    return summaries.channel_transitions(journeys.build_timeline(s, c, rows_per_chunk=rows_per_chunk), in_journeys)
 
 
 def approx_journey_length_quantiles(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Approximate median, 90th and 99th percentile of journey length per conversion date."""
-    return summaries.approx_journey_length_quantiles(_timeline(load_inputs(spark, base_dir), rows_per_chunk))
+    return summaries.approx_journey_length_quantiles(_lengths(load_inputs(spark, base_dir), rows_per_chunk))
 
 
 def approx_distinct_users_per_channel_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,7 +236,7 @@ def cost_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def conversion_coverage(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Per conversion date: conversions with journeys and why the others have none."""
     t = load_inputs(spark, base_dir)
-    tl = _timeline(t, rows_per_chunk)
+    tl = _lengths(t, rows_per_chunk)
     return quality.conversion_coverage(t.conversions, t.sessions, tl.conversions)
 
 
@@ -228,11 +246,18 @@ def unweighted_channels(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.unweighted_channels(reporting.sessions_with_cost(t.sessions, t.costs), t.weights)
 
 
+def redistribution_rule_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Faults of redistribution rules, in use and drafted, found before a run would meet them."""
+    t = load_inputs(spark, base_dir)
+    return redistribution.rule_faults(t.rules.unionByName(t.rule_drafts), t.sessions.select("channel_name"))
+
+
 def report_reconciliation(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """The corrected report's totals per date against the same totals from the inputs."""
     t = load_inputs(spark, base_dir)
+    # The report never makes journey rows; the other side sums them one by one.
+    report = presets.report_with(t.sessions, t.costs, t.conversions, t.weights, "corrected", rows_per_chunk)
     pairs = attr.credited_pairs(t.sessions, t.conversions, t.weights, rows_per_chunk)
-    report = reporting.channel_report(t.sessions, t.costs, _credit_rows(pairs))
     with_cost = reporting.sessions_with_cost(t.sessions, t.costs)
     dates = with_cost.select(to_date("event_date").alias("date")).distinct()
     spend = with_cost.groupBy(to_date("event_date").alias("date")).agg(F.sum("cost").alias("input_cost"))
@@ -298,7 +323,7 @@ def attribution_with_rule_set(spark: SparkSession, base_dir: str, rows_per_chunk
 def channel_report_redistributed(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, rule_set: str = "standard") -> DataFrame:
     """Corrected channel-day report whose credit is the rule set's redistributed credit."""
     t, out = _rule_set_pairs(spark, base_dir, rule_set, rows_per_chunk)
-    return reporting.channel_report(t.sessions, t.costs, _credit_rows(out))
+    return reporting.channel_report(t.sessions, t.costs, out)
 
 
 # ---------------------------------------------------------------- scorer exchange

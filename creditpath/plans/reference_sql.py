@@ -30,11 +30,13 @@ REFERENCE_SQL = {
     "journey_length_distribution": "journey_length_distribution",
     "top_users_by_journey_rows": "top_users_by_journey_rows",
     "session_credit_totals": "session_credit_totals",
+    "channel_transitions": "channel_transitions",
     "constraint_violations": "constraint_violations",
     "quarantine_unparsable_times": "quarantine_unparsable_times",
     "cost_coverage_check": "cost_coverage_check",
     "conversion_coverage": "conversion_coverage",
     "unweighted_channels": "unweighted_channels",
+    "redistribution_rule_check": "redistribution_rule_check",
     "redistribute_earlier": "redistribute_earlier",
     "redistribute_any": "redistribute_any",
     "redistribute_later": "redistribute_later",

@@ -122,6 +122,7 @@ INPUTS = {
     "conversions": (CONVERSIONS, ["conv_id"]),
     "channel_weights": (CHANNEL_WEIGHTS, ["channel"]),
     "redistribution_rules": (REDISTRIBUTION_RULES, ["rule_id"]),
+    "rule_drafts": (REDISTRIBUTION_RULES, ["rule_id"]),
     "scorer_responses": (SCORER_RESPONSES, ["response_id"]),
 }
 

@@ -42,7 +42,7 @@ def once(df: DataFrame, key: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """The six input tables of one landing folder, read lazily with declared schemas."""
+    """The input tables of one landing folder, read lazily with declared schemas."""
 
     spark: SparkSession
     base_dir: str
@@ -70,6 +70,10 @@ class Inputs:
     def rules(self) -> DataFrame:
         return self.table("redistribution_rules")
 
+    @property
+    def rule_drafts(self) -> DataFrame:
+        return self.table("rule_drafts")
+
     @property
     def responses(self) -> DataFrame:
         return self.table("scorer_responses")

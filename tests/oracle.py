@@ -18,6 +18,7 @@ TABLES = [
     "conversions",
     "channel_weights",
     "redistribution_rules",
+    "rule_drafts",
     "scorer_responses",
 ]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
+from creditpath.operators import credit, reporting
 from creditpath.plans import jobs, presets
 from creditpath.sources.tables import load_inputs
 
@@ -18,12 +19,38 @@ def test_generic_journeys_equal_the_preset_plans(spark, medium, name):
     oracle.assert_same_rows(oracle.spark_rows(generic, cols), oracle.spark_rows(dedicated, cols), rel=0.0)
 
 
-@pytest.mark.parametrize("name", ["corrected", "as_coded"])
-def test_generic_report_equals_the_preset_reports(spark, medium, name):
-    t = load_inputs(spark, medium)
-    generic = presets.report_with(t.sessions, t.costs, t.conversions, t.weights, name)
-    dedicated = jobs.channel_report_corrected(spark, medium) if name == "corrected" else jobs.channel_report_as_coded(spark, medium)
-    oracle.assert_same_rows(oracle.spark_rows(generic), oracle.spark_rows(dedicated, generic.columns))
+MIXES = {
+    "corrected": presets.CORRECTED,
+    "as coded": presets.AS_CODED,
+    "at or after": presets.Preset(side="at_or_after"),
+    "time of day": presets.Preset(clock="time_only"),
+    "cost row": presets.Preset(require_cost_row=True),
+    "user revenue": presets.Preset(revenue_key="user_id"),
+    "several": presets.Preset("at_or_after", "date_and_time", True, "last_session", "user_id"),
+}
+
+
+@pytest.mark.parametrize("rows_per_chunk", [40, 1_000_000])
+@pytest.mark.parametrize("name", MIXES)
+def test_report_equals_the_sum_of_its_journey_rows(spark, medium, name, rows_per_chunk):
+    t, options = load_inputs(spark, medium), MIXES[name]
+    report = presets.report_with(t.sessions, t.costs, t.conversions, t.weights, options, rows_per_chunk)
+    pairs = presets.generic_pairs(t.sessions, t.costs, t.conversions, options)
+    rows = credit.with_ihc(credit.with_phase_credits(pairs, t.weights))
+    if options.revenue_key == "conv_id":
+        expected = reporting.channel_report(t.sessions, t.costs, rows)
+    else:
+        expected = reporting.channel_report_as_coded(t.sessions, t.costs, rows, t.conversions)
+    oracle.assert_same_rows(oracle.spark_rows(report), oracle.spark_rows(expected, report.columns))
+
+
+def test_one_report_per_changed_option(spark, small):
+    runs = jobs.attribution_run_with_options(spark, small)
+    corrected = jobs.channel_metrics_corrected(spark, small)
+    unchanged = runs.where("changed_option = 'conversion_flag'")
+    oracle.assert_same_rows(oracle.spark_rows(unchanged, corrected.columns), oracle.spark_rows(corrected))
+    counts = {r["changed_option"]: r["count"] for r in runs.groupBy("changed_option").count().collect()}
+    assert counts == dict.fromkeys(["side", "clock", "require_cost_row", "conversion_flag", "revenue_key"], corrected.count())
 
 
 def test_mixed_options_follow_each_option(spark, medium):
