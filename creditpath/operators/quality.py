@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditpath import schemas
 from creditpath.functions.clock import is_clock, is_date, to_date
@@ -180,3 +181,39 @@ def published(name: str, classified: DataFrame) -> DataFrame:
     if "cost" in clean.columns:
         clean = clean.withColumn("cost", valid_amount("cost"))
     return clean
+
+
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: rows, filled and distinct values, and the characters of text or the sum of numbers.
+
+    Equal values are counted before they are summed up, so a value that fills half the
+    column is one row of each task. NaN is one value and adds nothing to the sum.
+    """
+    numeric = {f.name: isinstance(f.dataType, T.NumericType) for f in df.schema}
+    nothing = F.lit(None)
+    cells = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            (nothing if numeric[c] else F.col(c)).cast("string").alias("text"),
+            (F.col(c) if numeric[c] else nothing).cast("double").alias("number"),
+        )
+        for c in df.columns
+    ]
+    values = df.select(F.inline(F.array(*cells))).groupBy("column_name", "text", "number").agg(F.count(F.lit(1)).alias("n"))
+    filled = F.col("text").isNotNull() | F.col("number").isNotNull()
+    sums = values.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(filled, F.col("n"))).alias("filled"),
+        F.count_if(filled).alias("distinct_values"),
+        F.sum(F.col("n") * F.length("text")).alias("characters"),
+        F.sum(F.col("n") * F.nanvl("number", F.lit(0.0))).alias("total"),
+    )
+    columns = df.sparkSession.createDataFrame(list(numeric.items()), "column_name string, numeric boolean")
+    or_zero = lambda c, kind: F.coalesce(F.col(c), F.lit(0)).cast(kind)
+    return columns.join(sums, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        *[or_zero(c, "long").alias(c) for c in ("row_count", "filled", "distinct_values")],
+        F.when(~F.col("numeric"), or_zero("characters", "long")).alias("characters"),
+        F.when(F.col("numeric"), or_zero("total", "double")).alias("total"),
+    )

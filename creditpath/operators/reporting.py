@@ -48,22 +48,21 @@ def credit_by_channel_day(credit_rows: DataFrame, ihc: str = "ihc", revenue: str
     of the credit's own conversion.
     """
     credit = F.col(ihc)
-    return _by_channel_day(credit_rows.select(*REPORT_KEY, credit.alias("ihc"), (credit * F.col(revenue)).alias("ihc_revenue")))
+    return sum_by_channel_day(credit_rows.select(*REPORT_KEY, credit.alias("ihc"), (credit * F.col(revenue)).alias("ihc_revenue")))
 
 
-def _by_channel_day(credited: DataFrame) -> DataFrame:
+def sum_by_channel_day(credited: DataFrame) -> DataFrame:
     return credited.groupBy(*REPORT_KEY).agg(F.sum("ihc").alias("ihc"), F.sum("ihc_revenue").alias("ihc_revenue"))
 
 
 def combine(spend: DataFrame, credit: DataFrame) -> DataFrame:
     """Report rows: one per channel-day of spend, with credit where any; sums over nothing are 0."""
     joined = spend.join(credit, REPORT_KEY, "left")
+    sums = [c for c in joined.columns if c not in REPORT_KEY]
     return joined.select(
         "channel_name",
         to_date("event_date").alias("date"),
-        F.coalesce(F.col("cost").cast("double"), F.lit(0.0)).alias("cost"),
-        F.coalesce(F.col("ihc").cast("double"), F.lit(0.0)).alias("ihc"),
-        F.coalesce(F.col("ihc_revenue").cast("double"), F.lit(0.0)).alias("ihc_revenue"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in sums],
     )
 
 
@@ -74,7 +73,7 @@ def channel_report(sessions: DataFrame, costs: DataFrame, credit_rows: DataFrame
 
 def session_report(sessions: DataFrame, costs: DataFrame, credited: DataFrame) -> DataFrame:
     """Corrected report from ``ihc`` and ``ihc_revenue`` already summed per session."""
-    return combine(spend_by_channel_day(sessions, costs).drop("sessions"), _by_channel_day(credited))
+    return combine(spend_by_channel_day(sessions, costs).drop("sessions"), sum_by_channel_day(credited))
 
 
 def channel_report_as_coded(

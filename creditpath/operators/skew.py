@@ -71,6 +71,8 @@ def hot_keys(
     chunks = F.ceil(F.col("_n") * OVERSPLIT / rows_per_chunk).cast("int")
     table = stats.select(*key, chunks.alias("_chunks")).persist(StorageLevel.MEMORY_AND_DISK)
     count = table.count()
+    if count == 0:
+        table.unpersist()
     if split is None or count == 0:
         return HotKeys(table, count, list(key))
     # Equal shares of the rows, whatever their spread over time: quantiles of the hot keys only.
@@ -81,8 +83,9 @@ def hot_keys(
     places = F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.get("_all", F.floor(i * MAX_RANGES / n).cast("int") - 1))
     cuts = F.when(n > 1, F.array_distinct(places)).otherwise(F.slice("_all", 1, 0))
     # Kept once, so that every reader cuts the keys at the same places.
-    table = cut_lineage(bounds.select(*key, cuts.alias("_cuts")).withColumn("_chunks", F.size("_cuts") + 1))
-    return HotKeys(table, count, list(key))
+    cut = cut_lineage(bounds.select(*key, cuts.alias("_cuts")).withColumn("_chunks", F.size("_cuts") + 1))
+    table.unpersist()
+    return HotKeys(cut, count, list(key))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

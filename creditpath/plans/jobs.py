@@ -19,10 +19,10 @@ from creditpath import schemas
 from creditpath.functions.clock import to_date
 from creditpath.operators import attribution as attr
 from creditpath.operators import credit, journeys, quality, redistribution, reporting, scorer, skew, summaries, training
-from creditpath.plans import incremental, presets, run
+from creditpath.plans import deliveries, incremental, presets, run
 from creditpath.session import output_dir
 from creditpath.sources import files, store
-from creditpath.sources.tables import load_inputs, once
+from creditpath.sources.tables import load_inputs, read_table
 from creditpath.streaming import jobs as stream_jobs
 
 ROWS_PER_CHUNK = skew.DEFAULT_ROWS_PER_CHUNK
@@ -358,17 +358,11 @@ def requests_to_retry(spark: SparkSession, base_dir: str, rows_per_chunk: int =
     return scorer.requests_to_retry(candidates, t.responses)
 
 
-def _scorer_credit_rows(t) -> DataFrame:
-    parsed = scorer.parsed_credit(t.responses)
-    sessions = once(t.sessions, ["session_id"]).select("session_id", "channel_name", "event_date")
-    revenue = once(t.conversions, ["conv_id"]).select(F.col("conv_id").alias("conversion_id"), "revenue")
-    return parsed.join(sessions, "session_id", "inner").join(revenue, "conversion_id", "inner")
-
-
 def channel_report_from_scorer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channel-day report whose credit comes from the scorer's parsed replies."""
     t = load_inputs(spark, base_dir)
-    return reporting.channel_report(t.sessions, t.costs, _scorer_credit_rows(t).select("channel_name", "event_date", "ihc", "revenue"))
+    credited = run.scorer_credit_rows(t, scorer.parsed_credit(t.responses))
+    return reporting.channel_report(t.sessions, t.costs, credited.select("channel_name", "event_date", "ihc", "revenue"))
 
 
 def compare_local_and_scorer_credit(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
@@ -518,6 +512,26 @@ def attribution_run_as_coded(spark: SparkSession, base_dir: str, rows_per_chunk:
     return run.run(spark, load_inputs(spark, base_dir), out, "as_coded", rows_per_chunk)
 
 
+def attribution_run_with_scorer(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, out_dir: str | None = None) -> DataFrame:
+    """The whole run on the scorer's credit, with local credit where it has not answered."""
+    out = out_dir or _out(spark, base_dir, "run_with_scorer")
+    return run.run_with_scorer(spark, load_inputs(spark, base_dir), out, rows_per_chunk=rows_per_chunk)
+
+
+#: What successive deliveries of the input tables have behind their names.
+DELIVERIES = ("", "_2", "_3")
+
+
+def attribution_update_after_landing(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, out_dir: str | None = None) -> DataFrame:
+    """Stored attribution after each delivery has rescored the conversions it touches."""
+    out = out_dir or _out(spark, base_dir, "deliveries")
+    weights = load_inputs(spark, base_dir).weights
+    for landing, delivery in enumerate(DELIVERIES, 1):
+        tables = {name: read_table(spark, base_dir, name, delivery) for name in stream_jobs.REPORT_INPUTS}
+        deliveries.update(tables, landing, weights, out, rows_per_chunk)
+    return deliveries.stored_attribution(spark, out)
+
+
 def load_input_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the landed inputs, publish clean tables, quarantine faulty rows; count per reason."""
     t = load_inputs(spark, base_dir)
@@ -548,6 +562,12 @@ def stream_channel_report_corrected(spark: SparkSession, base_dir: str, out_dir:
     )
 
 
+def stream_channel_report_corrected_multi_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The streamed channel-day report as it stood after each delivery, with a restart between them."""
+    out = out_dir or _out(spark, base_dir, "stream_report_by_delivery")
+    return stream_jobs.channel_report_by_delivery(spark, base_dir, out, load_inputs(spark, base_dir).weights, DELIVERIES)
+
+
 def stream_scorer_responses(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parsed credit of the latest usable scorer reply per conversion, as replies stream in."""
     return stream_jobs.scorer_responses_stream(spark, base_dir, out_dir or _out(spark, base_dir, "stream_scorer_responses"))

@@ -8,9 +8,10 @@ replace helpers refuse to store a repeated key.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from creditpath import schemas
+from creditpath.sources import files, store
 
 TABLES = {
     "conversions": schemas.CONVERSIONS,
@@ -37,3 +38,18 @@ def create_tables(spark: SparkSession, location: str, database: str | None = Non
         )
         made.append(name)
     return made
+
+
+def load_csv_files(spark: SparkSession, paths: dict[str, str], location: str, database: str | None = None) -> dict[str, DataFrame]:
+    """Create the tables where absent and append the rows of CSV files to them; return all five.
+
+    ``paths`` maps table names to CSV files with a header. Of each key one row is stored,
+    so loading the same files again adds nothing.
+    """
+    names = create_tables(spark, location, database)
+    for name, path in paths.items():
+        store.append_new_keys(files.read_csv(spark, path, TABLES[name]), f"{location.rstrip('/')}/{name}", schemas.key_of(name))
+    qualified = {name: f"{database}.{name}" if database else name for name in names}
+    for name in paths:
+        spark.catalog.refreshTable(qualified[name])
+    return {name: spark.table(where) for name, where in qualified.items()}

@@ -25,10 +25,13 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table from Parquet and conform it to its declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, delivery: str = "") -> DataFrame:
+    """Read one input table from Parquet and conform it to its declared schema.
+
+    ``delivery`` is what a later delivery of the table has behind its name, such as ``_2``.
+    """
     schema = schemas.INPUTS[name][0]
-    return conform(spark.read.parquet(table_path(base_dir, name)), schema)
+    return conform(spark.read.parquet(table_path(base_dir, name + delivery)), schema)
 
 
 def once(df: DataFrame, key: list[str]) -> DataFrame:
