@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,27 @@ FULL = 0.998
 #: Words whose tokens a worker remembers.
 MEMORY = 400_000
 
-_known: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
+_known: dict[str, tuple[Tokenizer, np.ndarray, dict[str, bytes]]] = {}
+
+
+def _encoded(words: list[str], tokenizer: Tokenizer, last: np.ndarray) -> Iterator[bytes]:
+    """The token ids of each word.
+
+    Many words are encoded as one text, as each call costs more than a word does. They are
+    told apart by their ``last`` tokens; if one has several of these, all go one by one.
+    """
+    for at in range(0, len(words), 4096):
+        some = words[at : at + 4096]
+        ids = np.array(tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+        ends = 4 * (np.flatnonzero(last[ids]) + 1)
+        if len(ends) == len(some) and all(map(str.isalpha, some)):
+            code, start = ids.tobytes(), 0
+            for end in ends.tolist():
+                yield code[start:end]
+                start = end
+        else:
+            for own in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield np.array(own.ids, "<u4").tobytes()
 
 
 def _token_bytes(path: str, texts: list[str]) -> Iterator[bytes]:
@@ -45,24 +67,34 @@ def _token_bytes(path: str, texts: list[str]) -> Iterator[bytes]:
     and remembered.
     """
     if path not in _known:
-        _known[path] = (Tokenizer.from_file(path), {})
-    tokenizer, seen = _known[path]
+        tokenizer = Tokenizer.from_file(path)
+        last = np.zeros(tokenizer.get_vocab_size(), bool)
+        last[[k for token, k in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        _known[path] = (tokenizer, last, {})
+    tokenizer, last, seen = _known[path]
     # Four control characters end words for split() but not for the tokenizer.
     parts = [[text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split() for text in texts]
     if len(seen) > MEMORY:
         seen.clear()
-    new = {word for own in parts for word in own if word not in seen}
-    # A mark after a word is a token of its own, and case does not count.
-    plain = {word: word[:-1].lower() for word in new if word[-1:] in (",", ".") and word[:-1].isascii() and word[:-1].isalpha()}
-    own_ids = list((new - plain.keys() | set(plain.values()) | {",", "."}) - seen.keys())
-    for at in range(0, len(own_ids), 4096):
-        some = own_ids[at : at + 4096]
-        for word, code in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-            seen[word] = np.array(code.ids, "<u4").tobytes()
-    for word, stem in plain.items():
-        seen[word] = seen[stem] + seen[word[-1]]
+    # Marks after a word's letters are tokens of their own, and case does not count.
+    new, letters, others = {}, set(), set()
+    for word in [word for word in set().union(*parts) if word not in seen]:
+        stem = word.rstrip(punctuation)
+        if stem.isalpha() and (stem.isascii() or normalize("NFC", stem).lower().isalpha()):
+            plain, marks = stem.lower() if stem.isascii() else stem, word[len(stem) :]
+            letters.add(plain)
+            if marks:
+                others.add(marks)
+            new[word] = plain, marks
+        else:
+            others.add(word)
+    for words in (letters, others):
+        own = [word for word in words if word not in seen]
+        seen.update(zip(own, _encoded(own, tokenizer, last), strict=True))
+    for word, (plain, marks) in new.items():
+        seen[word] = seen[plain] + seen[marks] if marks else seen[plain]
     for own in parts:
-        yield b"".join([seen[word] for word in own])
+        yield b"".join(map(seen.__getitem__, own))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, length: int, end: int) -> Iterator[pa.RecordBatch]:
