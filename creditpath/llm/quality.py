@@ -3,10 +3,9 @@
 Lines found in more than a set share of a host's documents are site furniture
 (menus, notices). They are removed, and a document with too little left is rejected.
 
-Copies of one document count once, or a popular article would look like furniture. For
-this, each document is known by the smallest of its 5-word window numbers under two
-hashes. Near copies mostly share both, other documents hardly ever. A document weighs
-one divided by the number of documents known by the same pair.
+Copies of a text on one host count once, or a popular article would look like furniture.
+Only whole texts are compared: pages that share all but a few words are different documents,
+since that is what pages made mostly of furniture look like.
 """
 
 from __future__ import annotations
@@ -20,16 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
-from creditpath.llm.blocks import Blocks, total
-from creditpath.llm.text import NOT_SPACE, ODD, column_bytes, covered, mix, window_ids, window_starts, word_ids, words
+from creditpath.llm.blocks import Blocks, in_earlier_block, total
+from creditpath.llm.text import NOT_SPACE, column_bytes, covered, mix, window_ids, window_starts, word_ids, words
 
 #: Characters that pile up in tables, code and broken markup.
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 SPACES = re.compile(rb"[\x20\x09-\x0D]+")
 DIGITS = re.compile(rb"[0-9]+")
 COLUMNS = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, n_words_left long"
-#: Weights travel as whole numbers of this part of a document.
-UNIT = 1 << 20
 
 
 def _sums(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -69,29 +66,19 @@ def quality_rules(docs: DataFrame, most_share: float = 0.1, least_documents: int
         schema, also = schema.add("text", "string").add(docs.schema["rest"]), ("source", "rest")
     blocks = Blocks(docs, also=also)
 
-    def sketches(table: pa.Table) -> np.ndarray:
-        data, offsets = column_bytes(table["text"])
-        starts, ends, lengths = words(data, offsets)
-        units = word_ids(data, starts, ends)
-        grams = window_ids(units, 5)
-        one, two = mix(grams), mix(grams * ODD)
-        out, last = np.zeros(len(lengths), np.uint64), 0
-        for k, n in enumerate(lengths.tolist()):
-            first, last = last, last + n
-            if n >= 5:
-                out[k] = one[first : last - 4].min() ^ (two[first : last - 4].min() >> np.uint64(1))
-            elif n:
-                out[k] = np.bitwise_xor.reduce(units[first:last])
-        return out
+    def hosts_of(table: pa.Table) -> list[int]:
+        hosts = {x: xxh64_intdigest(b"" if x is None else b"=" + str(x).encode(), 1) for x in table["source"].unique().to_pylist()}
+        return [hosts[x] for x in table["source"].to_pylist()]
 
-    def known_by(table: pa.Table):
-        return tuple(x.astype(t) for x, t in zip(np.unique(sketches(table), return_counts=True), (np.uint64, np.int64), strict=True))
+    def texts_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the block's different texts, each with its host, and the first row of each."""
+        rows = zip(table["text"].to_pylist(), hosts_of(table), strict=True)
+        return np.unique(np.fromiter((xxh64_intdigest(text.encode(), host) for text, host in rows), np.uint64), return_index=True)
 
     def lines_of(table: pa.Table) -> list[tuple[int, list[tuple[int, bytes]]]]:
         """For each document its host's number, and its lines with theirs; 0 for a line without words."""
-        out, hosts = [], {}
-        for text, source in zip(table["text"].to_pylist(), table["source"].to_pylist(), strict=True):
-            seed = hosts.setdefault(source, xxh64_intdigest(b"" if source is None else b"=" + str(source).encode(), 1))
+        out = []
+        for text, seed in zip(table["text"].to_pylist(), hosts_of(table), strict=True):
             rows = []
             for line in text.encode().split(b"\n"):
                 plain = SPACES.sub(b" ", DIGITS.sub(b"0", line.lower())).strip()
@@ -99,16 +86,18 @@ def quality_rules(docs: DataFrame, most_share: float = 0.1, least_documents: int
             out.append((seed, rows))
         return out
 
-    def weights(table: pa.Table, heard: bytes):
-        keys, back = np.unique(sketches(table), return_inverse=True)
-        weight = (UNIT / np.frombuffer(heard, np.int64)[: len(keys)])[back]
-        sums: dict[int, float] = {}
-        for own, (host, lines) in zip(weight.tolist(), lines_of(table), strict=True):
+    def documents_with(table: pa.Table, heard: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """For each host and line, the documents that have it and are no copies of earlier ones."""
+        _, first = texts_of(table)
+        new = np.zeros(len(table), np.int64)
+        new[first[np.frombuffer(heard, np.uint8, len(first)) == 0]] = 1
+        sums: dict[int, int] = {}
+        for own, (host, lines) in zip(new.tolist(), lines_of(table), strict=True):
             for key in {host, *(key for key, _ in lines if key)}:
                 sums[key] = sums.get(key, 0) + own
         keys = np.fromiter(sums, np.uint64, len(sums))
         order = np.argsort(keys)
-        return keys[order], np.ceil(np.fromiter(sums.values(), float, len(sums))[order]).astype(np.int64)
+        return keys[order], np.fromiter(sums.values(), np.int64, len(sums))[order]
 
     def judge(table: pa.Table, heard: bytes) -> pa.Table:
         data, offsets = column_bytes(table["text"])
@@ -118,7 +107,7 @@ def quality_rules(docs: DataFrame, most_share: float = 0.1, least_documents: int
         repeats = _repeated_words(word_ids(data, starts, ends), lengths, 8)
         documents = lines_of(table)
         keys = np.unique(np.fromiter((k for host, lines in documents for k in (host, *(x for x, _ in lines if x))), np.uint64))
-        counts = dict(zip(keys.tolist(), (np.frombuffer(heard, np.int64)[: len(keys)] / UNIT).tolist(), strict=True))
+        counts = dict(zip(keys.tolist(), np.frombuffer(heard, np.int64, len(keys)).tolist(), strict=True))
         rows = []
         for doc_id, (host, lines), n, c, s, r in zip(table["doc_id"].to_pylist(), documents, lengths.tolist(), chars.tolist(), symbols.tolist(), repeats.tolist(), strict=True):
             limit = max(least_documents, most_share * counts[host])
@@ -131,4 +120,4 @@ def quality_rules(docs: DataFrame, most_share: float = 0.1, least_documents: int
         columns = {name: [row[k] for row in rows] for k, name in enumerate(schema.names[:10])}
         return pa.table(columns | ({"rest": table["rest"]} if with_rest else {}))
 
-    return blocks.map(judge, schema, blocks.ask(weights, total, blocks.ask(known_by, total)))
+    return blocks.map(judge, schema, blocks.ask(documents_with, total, blocks.ask(lambda table: (texts_of(table)[0], None), in_earlier_block)))

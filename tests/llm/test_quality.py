@@ -45,5 +45,23 @@ def test_furniture_goes_and_copies_stay(spark):
     assert all(got[i].kept and got[i].text == article for i in range(130, 250))
 
 
+def test_pages_made_mostly_of_furniture(spark):
+    rng = random.Random(2)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    notice = text(60)
+    texts = [text(80) for _ in range(200)] + [f"{notice}\n{text(rng.randint(5, 15))}" for _ in range(100)]
+    got = {r.doc_id: r for r in quality_rules(documents(spark, texts)).collect()}
+    assert all(got[i].kept for i in range(200))
+    assert not any(got[i].kept or got[i].n_words_left > 15 for i in range(200, 300))
+
+
+def test_copies_on_other_hosts_do_not_hide_furniture(spark):
+    rng = random.Random(3)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    menu = text(10)
+    texts = [x for _ in range(30) for x in [f"{menu}\n{text(40)}"] * 2]  # one on each of two hosts
+    assert all(r.kept and r.n_words_left == 40 for r in quality_rules(documents(spark, texts)).collect())
+
+
 def test_empty_table(spark):
     assert quality_rules(documents(spark, [])).count() == 0
