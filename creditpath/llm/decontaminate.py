@@ -12,6 +12,7 @@ Its size is fixed, whatever the benchmark's, so it can go to every task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from creditpath.llm.storage import in_small_batches
 from creditpath.llm.text import ALNUM, LOWER, ODD, column_bytes, mix, portions, word_ids, words
 
-#: 1: the word counts; 0: it may differ. Each has 8 words that count.
-MASKS = ("11111111", "110110101101", "1101010011011", "11100101001011")
+#: 1: the word counts; 0: it may differ. Wherever two of 13 words are replaced, one of these fits.
+MASKS = ("11111111", "110110101101", "1101010011011", "11100101001011", "11110010111", "110101110011", "11101100111")
 #: Bits of the table of benchmark hashes: 2 MB.
 TABLE_BITS = 24
 #: Words on each side of a hit that are compared.
@@ -31,8 +32,18 @@ REACH = 24
 WORDS = "array<long>"
 
 
-def _seeds(units: np.ndarray, lengths: np.ndarray, masks: tuple[str, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask, the places where it fits into a text, and the hashes there."""
+def whole_masks(length: int, share: float) -> list[str]:
+    """Masks over all words of a short item, one of which fits wherever as many are replaced as ``share`` allows."""
+    replaced = sum(length - k >= share * length for k in range(1, length))
+    groups = min(length, replaced + 3)  # each mask ignores as many groups of words as words may be replaced
+    return ["".join("0" if k % groups in out else "1" for k in range(length)) for out in combinations(range(groups), replaced)]
+
+
+def _seeds(units: np.ndarray, lengths: np.ndarray, masks: tuple[str, ...], whole: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each mask, the places where it fits into a text, and the hashes there.
+
+    Masks from number ``whole`` on only fit texts of their own length.
+    """
     ends = np.repeat(np.cumsum(lengths), lengths)
     for number, mask in enumerate(masks):
         n = len(units) - len(mask) + 1
@@ -41,11 +52,14 @@ def _seeds(units: np.ndarray, lengths: np.ndarray, masks: tuple[str, ...]) -> It
             for k, counts in enumerate(mask):
                 if counts == "1":
                     value = value * ODD + units[k : k + n]
-            places = np.flatnonzero(np.arange(n) + len(mask) <= ends[:n])
+            fits = np.arange(n) + len(mask) <= ends[:n]
+            if whole is not None and number >= whole:
+                fits &= np.repeat(lengths, lengths)[:n] == len(mask)
+            places = np.flatnonzero(fits)
             yield places, mix(value[places])
 
 
-def _hits(batches: Iterator[pa.RecordBatch], name: str, masks: tuple[str, ...], table: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _hits(batches: Iterator[pa.RecordBatch], name: str, masks: tuple[str, ...], table: np.ndarray | None, whole: int | None = None) -> Iterator[pa.RecordBatch]:
     """A row for each seed that is in the table (None: for all), with the words around it."""
     for batch in portions(batches):
         data, offsets = column_bytes(batch["text"])
@@ -54,7 +68,7 @@ def _hits(batches: Iterator[pa.RecordBatch], name: str, masks: tuple[str, ...],
         units = word_ids(data, starts, ends)
         first = np.r_[0, np.cumsum(lengths)]
         out: list[list] = [[], [], [], [], [], []]
-        for places, seeds in _seeds(units, lengths, masks):
+        for places, seeds in _seeds(units, lengths, masks, whole):
             if table is not None:
                 ok = table[seeds >> np.uint64(64 - TABLE_BITS)]
                 places, seeds = places[ok], seeds[ok]
@@ -67,6 +81,13 @@ def _hits(batches: Iterator[pa.RecordBatch], name: str, masks: tuple[str, ...],
         yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(out, kinds, strict=True)], [name, "seed", "at", "back", "around", "n_words"])
 
 
+def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words of each text."""
+    for batch in portions(batches):
+        data, offsets = column_bytes(batch["text"])
+        yield pa.RecordBatch.from_arrays([pa.array(words(data, offsets, ALNUM)[2], pa.int64())], ["n_words"])
+
+
 def _overlaps(batches: Iterator[pa.RecordBatch], least: int, share: float) -> Iterator[pa.RecordBatch]:
     """The hits around which a long enough stretch agrees, with the longest such stretch."""
     for batch in batches:
@@ -93,17 +114,20 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are
     ignored. Words are runs of letters and digits, A-Z as lower case. An item is found
     in a document if, in some alignment of the two, ``least_words`` neighbouring words (all
-    words of a shorter item) agree in a share of ``share``, and a mask fits there. Returns
+    words of a shorter item) agree in a share of ``share``, and a mask fits there. With the
+    standard values one always does; items under ``least_words`` words get masks of their own. Returns
     one row for each such pair: doc_id, item_id, the place of the first hit in words, and
     the most equal words around one hit.
 
-    Null and empty texts, and items with fewer words than the shortest mask, match
-    nothing. Repeated rows give one pair. Rows without an id are left out, as nothing
+    Null and empty texts match nothing. Repeated rows give one pair. Rows without an id are left out, as nothing
     could name them. Without documents or items the result is empty.
     """
     columns = "seed long, at long, back int, around array<long>, n_words long"
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null")
-    seeds = items.mapInArrow(lambda batches: _hits(batches, "item_id", masks, None), f"item_id long, {columns}")
+    short = items.mapInArrow(_lengths, "n_words long").where(F.col("n_words").between(1, least_words - 1)).distinct().collect()
+    whole = len(masks)
+    masks = (*masks, *(mask for row in sorted(short) for mask in whole_masks(row.n_words, share)))
+    seeds = items.mapInArrow(lambda batches: _hits(batches, "item_id", masks, None, whole), f"item_id long, {columns}")
     slot = F.shiftrightunsigned("seed", 64 - TABLE_BITS)
     table = np.zeros(1 << TABLE_BITS, bool)
     bits = seeds.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(seed, {64 - TABLE_BITS}) & 63 as int))")).alias("bits"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 from conftest import documents
 
@@ -33,3 +34,21 @@ def test_planted_passages(spark):
     assert len(rows) == len(expected)
     assert benchmark_overlaps(documents(spark, []), benchmark).count() == 0
     assert benchmark_overlaps(documents(spark, docs), benchmark.limit(0)).count() == 0
+
+
+def test_every_allowed_replacement(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    allowed = {1: 0, 2: 0, 4: 0, 5: 1, 7: 1, 8: 1, 9: 1, 10: 2, 11: 2, 12: 2, 13: 2}
+    items = {n: [word() for _ in range(n)] for n in allowed}
+    docs, expected = [], set()
+    for n, most in allowed.items():
+        for count in range(most + 2):
+            for places in combinations(range(n), count) if count <= most else [range(count)]:
+                if count <= most:
+                    expected.add((len(docs), n))
+                own = [word() if k in places else x for k, x in enumerate(items[n])]
+                docs.append(" ".join([word(), word(), *own, word()]))
+    benchmark = spark.createDataFrame([(n, " ".join(x)) for n, x in items.items()], "item_id long, text string")
+    rows = benchmark_overlaps(documents(spark, docs), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == expected
