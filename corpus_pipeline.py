@@ -15,21 +15,30 @@ from creditpath.llm.storage import stored
 
 def quality_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that fill a host's pages."""
-    kept = quality.quality_rules(docs, with_rest=True).where("kept")
-    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text")}
+    kept = quality.quality_rules(docs.withColumn("own_id", F.col("doc_id")), with_rest=True).where("kept")
+    new = {"doc_id": F.col("rest.own_id"), "text": F.col("text"), "n_chars": F.length("text")}
     return kept.select([new.get(c, F.col(f"rest.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
+def by_text(docs: DataFrame) -> DataFrame:
+    """The texts, named by their hashes, since ids can be missing or repeated."""
+    return docs.select(F.xxhash64("text").alias("doc_id"), "text")
+
+
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    """The document with the smallest id of each group of near-duplicates; one without an id if none has any."""
+    groups = simhash.near_duplicates(by_text(docs)).select(F.col("doc_id").alias("text_hash"), "component_id").distinct()
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("first_id"), F.xxhash64("text").alias("first_hash"))).alias("first")
+    texts = docs.groupBy(F.xxhash64("text").alias("text_hash")).agg(least)
+    firsts = texts.join(groups, "text_hash").groupBy("component_id").agg(F.min("first").alias("first")).select("first.*")
+    same = docs["doc_id"].eqNullSafe(F.col("first_id")) & (F.xxhash64(docs["text"]) == F.col("first_hash"))
+    return docs.join(firsts, same, "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def benchmark_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    found = decontaminate.benchmark_overlaps(docs, jobs.read(spark, base_dir, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = decontaminate.benchmark_overlaps(by_text(docs), jobs.read(spark, base_dir, "benchmark")).select(F.col("doc_id").alias("text_hash"))
+    return docs.join(found, F.xxhash64(docs["text"]) == F.col("text_hash"), "left_anti").select(docs.columns)
 
 
 def secret_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

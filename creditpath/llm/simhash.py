@@ -106,28 +106,24 @@ def _link_groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Re
     """Links inside runs of equal keys; the members of a run longer than ``most`` come back alone (b null)."""
     held = None
 
-    def out(a: list, b: list) -> pa.RecordBatch:
-        names = ["a_print", "a", "b"]
-        return pa.RecordBatch.from_arrays([pa.array([x[0] for x in a], pa.int64()), pa.array([x[1] for x in a], pa.int64()), pa.array(b, pa.int64())], names)
-
     def solve(rows: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-        way, key, prints, docs = rows
+        way, key, prints = rows
         heads = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (way[1:] != way[:-1])])
         ends = np.r_[heads[1:], len(key)]
         several = ends - heads > 1
         a, b = [], []
         for lo, hi in zip(heads[several].tolist(), ends[several].tolist(), strict=True):
             if hi - lo > most:
-                a += zip(prints[lo:hi].tolist(), docs[lo:hi].tolist(), strict=True)
+                a += prints[lo:hi].tolist()
                 b += [None] * (hi - lo)
                 continue
             one, two = _spanning(prints[lo:hi].view(U), int(way[lo]) // 1000 - 1)
-            a += [(int(prints[lo + i]), int(docs[lo + i])) for i in one]
-            b += [int(docs[lo + i]) for i in two]
-        return out(a, b)
+            a += [int(prints[lo + i]) for i in one]
+            b += [int(prints[lo + i]) for i in two]
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     for batch in batches:
-        new = tuple(batch[name].to_numpy() for name in ("way", "key", "fingerprint", "doc_id"))
+        new = tuple(batch[name].to_numpy() for name in ("way", "key", "fingerprint"))
         if not len(new[0]):
             continue
         if held is not None:
@@ -148,9 +144,9 @@ def _link_groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Re
 def _links(nodes: DataFrame, ways: list[tuple[int, int]], most: int) -> DataFrame:
     """Links between near fingerprints of ``nodes`` that agree in one of the ``ways``."""
     keys = [F.struct(F.lit((start + 1) * 1000 + k).alias("way"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("key")) for k, (start, mask) in enumerate(ways)]
-    rows = nodes.select("fingerprint", "doc_id", F.inline(F.array(*keys))).select("way", "key", "fingerprint", "doc_id")
+    rows = nodes.select("fingerprint", F.inline(F.array(*keys))).select("way", "key", "fingerprint")
     grouped = rows.repartition("way", "key").sortWithinPartitions("way", "key")
-    return grouped.mapInArrow(lambda batches: _link_groups(batches, most), "a_print long, a long, b long")
+    return grouped.mapInArrow(lambda batches: _link_groups(batches, most), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, group: int = GROUP) -> DataFrame:
@@ -166,13 +162,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, group: int = GROUP) -> Da
     prints = stored(fingerprints(docs, shingle))
     nodes = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     found = stored(_links(nodes, CHAINS, group))
-    crowded = found.where("b is null").select(F.col("a_print").alias("fingerprint"), F.col("a").alias("doc_id")).distinct()
+    crowded = found.where("b is null").select(F.col("a").alias("fingerprint")).distinct()
     links = found.where("b is not null").select("a", "b")
     if not crowded.isEmpty():
         links = links.union(_links(crowded, FINE, max(group, 1 << 12)).select("a", "b"))
-    same = nodes.select("fingerprint", F.col("doc_id").alias("node"))
-    roots = components(links)
-    named = same.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    roots = components(links).withColumnRenamed("node", "fingerprint")
+    rooted = nodes.join(roots, "fingerprint", "left").select("fingerprint", "doc_id", F.coalesce("root", "fingerprint").alias("root"))
+    named = rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint", "left").select("doc_id", _hex(F.col("fingerprint")).alias("fingerprint"), F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 
 import corpus_pipeline
+from conftest import documents
 
 
 def test_stages(spark):
@@ -18,3 +20,15 @@ def test_stages(spark):
         kept = stage(spark, docs, base)
         assert kept.dtypes == docs.dtypes, name
         assert kept.join(docs, "doc_id", "left_anti").isEmpty()
+
+
+def test_missing_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    a, b, c, d, e, item = (text(60) for _ in range(6))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, [a, a, b, f"{c} {item}", d, e, f"{e} {item}"], [1, None, None, None, 7, 7, 7])
+    for stage in (corpus_pipeline.quality_stage, corpus_pipeline.near_duplicate_stage, corpus_pipeline.benchmark_stage):
+        docs = stage(spark, docs, str(tmp_path))
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {(1, a), (None, b), (7, d), (7, e)}
+    assert docs.count() == 4

@@ -60,3 +60,11 @@ def test_odd_tables(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
     rows = near_duplicates(documents(spark, ["a b c d", "a b c d", "a b c d", None], [7, 7, None, 9])).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in rows) == [(-1, -1), (7, 7), (7, 7), (9, 9)]
+
+
+def test_texts_that_share_an_id_stay_apart(spark):
+    rng = random.Random(3)
+    one, two = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(300)) for _ in range(2))
+    rows = near_duplicates(documents(spark, [one, two, f"{one} end", f"{two} end"], [1, 1, 4, 0])).collect()
+    assert len({r.fingerprint for r in rows}) == 4
+    assert sorted((r.doc_id, r.component_id) for r in rows) == [(0, 0), (1, 0), (1, 1), (4, 1)]
