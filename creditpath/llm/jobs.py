@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditpath.llm import byte_dedup, decontaminate, hmm, packing, passage_dedup, pii, quality, secret_scan, simhash
+from creditpath.llm import byte_dedup, decontaminate, hmm, language, packing, passage_dedup, pii, quality, secret_scan, simhash
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -62,3 +63,8 @@ def find_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fingerprint of each document and the smallest id among its near-duplicates."""
     return simhash.near_duplicates(read(spark, base_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each document; one id in three is kept from training."""
+    return language.predict_languages(read(spark, base_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
