@@ -70,36 +70,42 @@ class Timeline:
     ``conversions``: conversion columns, ``conv_timestamp``, ``journey_length``
     (sessions strictly before it) and, for every running value, its sum over those
     sessions, named ``<name>_before``.
+
+    ``users``: the rows and journey rows of every user. ``chunked``: some users' sessions
+    lie in several time chunks, given by ``_chunk``.
     """
 
     sessions: DataFrame
     conversions: DataFrame
-    hot: skew.HotKeys
-    running: tuple[str, ...]
+    users: DataFrame
+    chunked: bool
+    rows_per_chunk: int
 
 
 TIME_ORDER = ["_secs", "_kind", "_id"]
 
 
-def _merged(
+def timeline_rows(
     sessions: DataFrame, conversions: DataFrame, rows_per_chunk: int, backwards: bool = False
-) -> tuple[DataFrame, skew.HotKeys]:
-    """Sessions and conversions of every user in one table, each once, ready for running sums.
+) -> tuple[DataFrame, bool]:
+    """Sessions and conversions of every buyer in one table, each once, ready for running sums.
 
+    Sessions of users without a conversion are in no journey and go first: at the scan if
+    the buyers are few enough to broadcast, else in the shuffle that the sums need anyway.
     Exact repeats share (instant, kind, id), so each copy follows its original in the
     window order; dropping them here reuses the shuffle and sort of the running sums,
     which must run in the same direction for that.
     """
-    s = sessions.withColumns({"_kind": F.lit(SESSION_KIND), "_id": F.col("session_id")})
+    buyers = conversions.select("user_id")
+    s = sessions.join(buyers, "user_id", "left_semi").withColumns({"_kind": F.lit(SESSION_KIND), "_id": F.col("session_id")})
     c = conversions.withColumns({"_kind": F.lit(CONVERSION_KIND), "_id": F.col("conv_id")})
     both = s.unionByName(c, allowMissingColumns=True)
-    hot = skew.hot_keys(both, ["user_id"], F.col("_secs"), rows_per_chunk)
-    both = skew.with_chunk(both, hot, split=F.col("_secs"))
+    both, chunked = skew.with_time_chunks(both, ["user_id"], "_secs", rows_per_chunk)
     order = [F.col(c).desc() if backwards else F.col(c) for c in TIME_ORDER]
-    same_order = Window.partitionBy(*(["user_id", skew.CHUNK] if hot.count else ["user_id"])).orderBy(*order)
+    same_order = Window.partitionBy(*(["user_id", skew.CHUNK] if chunked else ["user_id"])).orderBy(*order)
     row_id = F.struct("_kind", "_id")
     copy = F.coalesce(F.lag(row_id).over(same_order) == row_id, F.lit(False))
-    return both.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy"), hot
+    return both.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy"), chunked
 
 
 def with_conversion_sums(
@@ -109,16 +115,16 @@ def with_conversion_sums(
     later: bool = True,
     rows_per_chunk: int = skew.DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
-    """Every session once, with sums of ``values`` over the conversions whose journeys hold it.
+    """Every session of a buyer once, with sums of ``values`` over the conversions whose journeys hold it.
 
     Those are the user's conversions after the session or, without ``later``, the ones
     up to and including its moment. Both sides carry that moment as ``_secs``. The sums
     run along the timeline, so no row is made for a pair of session and conversion.
     """
-    both, hot = _merged(sessions, conversions, rows_per_chunk, backwards=later)
+    both, chunked = timeline_rows(sessions, conversions, rows_per_chunk, backwards=later)
     of_conversions = {n: F.when(F.col("_kind") == CONVERSION_KIND, v) for n, v in values.items()}
     order = [F.col(c) for c in TIME_ORDER]
-    summed = skew.running_sums(both, ["user_id"], order, of_conversions, chunked=hot.count > 0, backwards=later)
+    summed = skew.running_sums(both, ["user_id"], order, of_conversions, chunked=chunked, backwards=later)
     return summed.where(F.col("_kind") == SESSION_KIND).select(*sessions.columns, *values)
 
 
@@ -136,41 +142,64 @@ def build_timeline(
     :func:`timed_sessions`, :func:`timed_conversions`).
     """
     running = dict(running or {})
-    both, hot = _merged(sessions, conversions, rows_per_chunk)
+    both, chunked = timeline_rows(sessions, conversions, rows_per_chunk)
     is_session = F.col("_kind") == SESSION_KIND
-    values = {"position": F.when(is_session, F.lit(1))}
+    values = {"position": F.when(is_session, F.lit(1)), "_orders": F.when(~is_session, F.lit(1))}
     for name, expr in running.items():
         values[name] = F.when(is_session, expr)
     order = [F.col(c) for c in TIME_ORDER]
-    ranked = skew.running_sums(both, ["user_id"], order, values, chunked=hot.count > 0)
+    ranked = skew.running_sums(both, ["user_id"], order, values, chunked=chunked)
     # Both sides of the journey join read this one copy: the ranking is computed
     # once and the lineage is cut before the pairs are produced.
     ranked = skew.cut_lineage(ranked)
-    ranked_sessions = ranked.where(is_session).select(*sessions.columns, skew.CHUNK, "position", *running)
+    ranked_sessions = ranked.where(is_session).select(*sessions.columns, skew.CHUNK, "position", "_orders", *running)
     ranked_conversions = ranked.where(~is_session).select(
         *[c for c in conversions.columns if c != "_secs"],
         F.col("_secs").alias("_conv_secs"),
-        skew.CHUNK,
         F.col("position").alias("journey_length"),
+        (F.col("_orders") - 1).alias("_order"),
         *[F.col(n).alias(f"{n}_before") for n in running],
     )
-    return Timeline(ranked_sessions, ranked_conversions, hot, tuple(running))
+    journey_rows = F.sum(F.when(~is_session, F.col("position"))).alias("_pairs")
+    users = ranked.groupBy("user_id").agg(journey_rows, F.count(F.lit(1)).alias("_rows"), F.max("_orders").alias("_all_orders"))
+    return Timeline(ranked_sessions, ranked_conversions, users, chunked, rows_per_chunk)
 
 
-def journey_pairs(timeline: Timeline) -> DataFrame:
-    """All (conversion, session) pairs of the corrected journeys, with helper columns.
+def dealt(timeline: Timeline) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Sessions and conversions ready to be joined on the returned columns.
 
-    The join is on (user_id, chunk): a conversion meets the chunks of its user up
-    to its own, so a hot user's pairs are produced by many tasks.
+    Users with many journey rows get a grid of cells, each for a run of their sessions and
+    a run of their conversions. As a journey is the start of the session list, a session
+    is copied to the runs from its next conversion on, and a conversion to the runs up to
+    its last session.
     """
-    convs = timeline.conversions
-    if timeline.hot.count > 0:
-        convs = convs.withColumn(skew.CHUNK, F.explode(F.sequence(F.lit(0), F.col(skew.CHUNK))))
-        keys = ["user_id", skew.CHUNK]
-    else:
-        convs = convs.drop(skew.CHUNK)
-        keys = ["user_id"]
-    pairs = timeline.sessions.join(convs, keys, "inner").where(F.col("position") <= F.col("journey_length"))
+    busy, n = skew.hot_table(timeline.users.where(F.greatest("_pairs", "_rows") > timeline.rows_per_chunk))
+    if n == 0:
+        return timeline.sessions.drop("_orders"), timeline.conversions.drop("_order"), ["user_id"]
+    side = skew.cell_side(timeline.rows_per_chunk)
+    lone, only = F.col("_all_orders").isNull(), F.lit(0).cast("long")
+
+    def run(place: Column) -> Column:
+        return F.floor(place / side)
+
+    def runs(first: Column, last: Column) -> Column:
+        none = F.array().cast("array<bigint>")
+        return F.explode(F.when(lone, F.array(only)).when(first <= last, F.sequence(run(first), run(last))).otherwise(none))
+
+    busy = busy.select("user_id", "_all_orders")
+    s = timeline.sessions.join(busy, "user_id", "left")
+    s = s.withColumn("_across", F.when(lone, only).otherwise(run(F.col("position") - 1)))
+    s = s.withColumn("_down", runs(F.col("_orders"), F.col("_all_orders") - 1))
+    c = timeline.conversions.join(busy, "user_id", "left")
+    c = c.withColumn("_down", F.when(lone, only).otherwise(run(F.col("_order"))))
+    c = c.withColumn("_across", runs(F.lit(0), F.col("journey_length") - 1))
+    return s.drop("_orders", "_all_orders"), c.drop("_order", "_all_orders"), ["user_id", *skew.CELL]
+
+
+def journey_pairs(timeline: Timeline) -> DataFrame:
+    """All (conversion, session) pairs of the corrected journeys, with helper columns."""
+    sessions, conversions, keys = dealt(timeline)
+    pairs = sessions.join(conversions, keys, "inner").where(F.col("position") <= F.col("journey_length")).drop(*skew.CELL)
     return pairs.withColumns(
         {
             "conversion_id": F.col("conv_id"),
@@ -217,8 +246,8 @@ def as_coded_pairs(
 
     Sessions need a cost row and a valid clock time; conversions a valid clock
     time; a pair needs the session's time of day at or after the conversion's.
-    The comparison has no order to exploit, so a hot user's sessions are spread
-    over hash salts and its few conversions are copied to every salt.
+    The comparison has no order to exploit, so a hot user's sessions and conversions
+    are spread over a grid by hash.
     """
     s = (
         once(sessions, ["session_id"])
@@ -228,13 +257,12 @@ def as_coded_pairs(
         .withColumn("timestamp", instant("event_date", "event_time"))
     )
     c = once(conversions, ["conv_id"]).where(is_clock("conv_time")).withColumn("_conv_tod", clock_seconds("conv_time"))
-    pairs = skew.salted_join(
+    pairs = skew.grid_join(
         s,
         c,
         ["user_id"],
         F.col("_tod") >= F.col("_conv_tod"),
         rows_per_chunk,
-        salt="session_id",
         stats_from=sessions.select("user_id"),
     )
     return pairs.withColumns(
@@ -282,13 +310,13 @@ def nest_journeys(journeys: DataFrame) -> DataFrame:
 def pairs_before(sessions: DataFrame, conversions: DataFrame, rows_per_chunk: int = skew.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Journey rows (without the last-session flag) of timed sessions and timed conversions.
 
-    A plain range join on user and instant, salted for hot users; used where new
+    A plain range join on user and instant, spread over a grid for hot users; used where new
     rows must be paired with stored ones, as in incremental and streaming runs.
     """
     c = conversions.select(
         "user_id", "conv_id", "conv_date", "conv_time", "revenue", "conv_timestamp", F.col("_secs").alias("_conv_secs")
     )
-    pairs = skew.salted_join(
-        sessions, c, ["user_id"], F.col("_secs") < F.col("_conv_secs"), rows_per_chunk, salt="session_id"
+    pairs = skew.grid_join(
+        sessions, c, ["user_id"], F.col("_secs") < F.col("_conv_secs"), rows_per_chunk
     )
     return pairs.withColumns({"conversion_id": F.col("conv_id"), "channel_label": F.col("channel_name")})

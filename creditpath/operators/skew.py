@@ -1,23 +1,24 @@
-"""Skew-safe building blocks: size-checked broadcasts, chunking of hot keys and
-running sums that never put a whole hot key into one task.
+"""Skew-safe building blocks: size-checked broadcasts, time chunks of hot keys, running
+sums that never put a whole hot key into one task, and joins over a grid.
 
 A single key (the placeholder visitor id, a heavy buyer) may hold a large share
 of all rows. Windows partitioned by such a key would sort all of its rows in one
 task, so instead:
 
-* keys with more than ``rows_per_chunk`` rows are split into time chunks, each a
-  contiguous range of the split column with about as many rows as the others
+* the rows of keys with more than ``rows_per_chunk`` of them are range partitioned by
+  key and time; a partition is a chunk, and more rows make more chunks, not longer ones
   (ties stay together);
 * running sums are computed per ``(key, chunk)`` window and then shifted by the
   total of the key's earlier chunks, taken from a small per-chunk aggregate.
 
-The per-key statistics that drive the chunking have one row per hot key, at most
-``rows / rows_per_chunk`` rows, and are broadcast only after counting them.
+A join makes as many rows of a key as its rows on one side times those on the other.
+Keys with more than ``rows_per_chunk`` such pairs are dealt over the cells of a grid,
+in which both sides are split.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -25,16 +26,15 @@ from pyspark.sql import functions as F
 
 from creditpath.session import checkpoint_dir
 
-# A window task sorts at most about this many rows of one key.
+# A task sorts at most about this many rows of one key, and joins about as many pairs.
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 # Hot keys are cut into this many times more chunks than their row count needs.
 OVERSPLIT = 4
-# A hot key has at most this many chunks along an order: each row is compared with their bounds.
-MAX_RANGES = 256
 # Largest row count of a lookup side that is broadcast to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
 CHUNK = "_chunk"
+CELL = ["_across", "_down"]
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
@@ -47,45 +47,31 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[
     return (F.broadcast(df) if n <= max_rows else df), n
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """Keys that need splitting: key columns, chunk count and, along an order, the bounds between chunks."""
-
-    table: DataFrame
-    count: int
-    key: list[str]
+def hot_table(df: DataFrame) -> tuple[DataFrame, int]:
+    """Statistics of hot keys, computed once, as a join side; and how many there are, mostly none."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.count()
+    side = cut_lineage(kept) if n else df
+    kept.unpersist()
+    return (F.broadcast(side) if n <= MAX_BROADCAST_ROWS else side), n
 
 
-def hot_keys(
-    df: DataFrame,
-    key: list[str],
-    split: Column | None,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-) -> HotKeys:
-    """Find keys holding more than ``rows_per_chunk`` rows.
+def with_time_chunks(df: DataFrame, key: list[str], time: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> tuple[DataFrame, bool]:
+    """Add ``_chunk``, which grows with ``time`` within a key, and tell whether any key has several.
 
-    The statistics are a partial-then-final aggregate, so the hot key itself is
+    The counts are a partial-then-final aggregate, so a hot key is
     pre-aggregated in every task before the shuffle.
     """
-    stats = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
-    chunks = F.ceil(F.col("_n") * OVERSPLIT / rows_per_chunk).cast("int")
-    table = stats.select(*key, chunks.alias("_chunks")).persist(StorageLevel.MEMORY_AND_DISK)
-    count = table.count()
-    if count == 0:
-        table.unpersist()
-    if split is None or count == 0:
-        return HotKeys(table, count, list(key))
-    # Equal shares of the rows, whatever their spread over time: quantiles of the hot keys only.
-    side = F.broadcast(table) if count <= MAX_BROADCAST_ROWS else table
-    ranks = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
-    bounds = df.join(side, key, "inner").groupBy(*key, "_chunks").agg(F.percentile_approx(split, ranks, 4 * MAX_RANGES).alias("_all"))
-    n = F.least(F.col("_chunks"), F.lit(MAX_RANGES))
-    places = F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.get("_all", F.floor(i * MAX_RANGES / n).cast("int") - 1))
-    cuts = F.when(n > 1, F.array_distinct(places)).otherwise(F.slice("_all", 1, 0))
-    # Kept once, so that every reader cuts the keys at the same places.
-    cut = cut_lineage(bounds.select(*key, cuts.alias("_cuts")).withColumn("_chunks", F.size("_cuts") + 1))
-    table.unpersist()
-    return HotKeys(cut, count, list(key))
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
+    hot, n = hot_table(counts)
+    if n == 0:
+        return df.withColumn(CHUNK, F.lit(0)), False
+    chunks = math.ceil(hot.agg(F.sum("_n")).first()[0] * OVERSPLIT / rows_per_chunk)
+    hot = hot.select(*key)
+    ranges = df.join(hot, key, "left_semi").repartitionByRange(chunks, *key, time)
+    # Kept once, so that every reader sees the same chunks.
+    ranges = cut_lineage(ranges.withColumn(CHUNK, F.spark_partition_id()))
+    return df.join(hot, key, "left_anti").withColumn(CHUNK, F.lit(0)).unionByName(ranges), True
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -103,38 +89,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
-def with_chunk(df: DataFrame, hot: HotKeys, split: Column | None = None, salt: Column | None = None) -> DataFrame:
-    """Add ``_chunk``: 0 for ordinary keys, a chunk number for hot keys.
-
-    With ``split`` the chunk is a range of the split column with an equal share of
-    the key's rows, so the chunks of a key follow its order. With ``salt`` (no order needed) the chunk
-    is the salt hash modulo the key's chunk count.
-    """
-    if hot.count == 0:
-        return df.withColumn(CHUNK, F.lit(0))
-    joined = df.join(_lookup(hot, hot.table), hot.key, "left")
-    n = F.col("_chunks")
-    if split is not None:
-        hot_chunk = F.size(F.filter("_cuts", lambda cut: cut < split))
-    else:
-        hot_chunk = F.pmod(F.xxhash64(salt), n).cast("int")
-    out = joined.withColumn(CHUNK, F.when(n.isNull(), F.lit(0)).otherwise(hot_chunk))
-    return out.drop("_chunks", "_cuts")
-
-
-def _lookup(hot: HotKeys, table: DataFrame) -> DataFrame:
-    """The hot-key table as a join side: broadcast when its counted size allows."""
-    return F.broadcast(table) if hot.count <= MAX_BROADCAST_ROWS else table
-
-
-def chunk_count(df: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add ``_chunks``, the number of chunks of each row's key (1 for ordinary keys)."""
-    if hot.count == 0:
-        return df.withColumn("_chunks", F.lit(1))
-    side = _lookup(hot, hot.table.select(*hot.key, "_chunks"))
-    return df.join(side, hot.key, "left").withColumn("_chunks", F.coalesce(F.col("_chunks"), F.lit(1)))
-
-
 def running_sums(
     df: DataFrame,
     key: list[str],
@@ -146,7 +100,7 @@ def running_sums(
 ) -> DataFrame:
     """Inclusive running sums of ``values`` along ``order`` within ``key``, from its end if ``backwards``.
 
-    Rows must carry ``_chunk`` (see :func:`with_chunk`): chunks of one key must
+    Rows must carry ``_chunk`` (see :func:`with_time_chunks`): chunks of one key must
     follow the order. Each ``(key, chunk)`` is windowed on its own and shifted by
     the sum of the key's earlier chunks. With ``totals`` every row also gets
     ``<name>_total``, the sum over the whole key. Null values count as 0.
@@ -180,28 +134,39 @@ def running_sums(
     return out
 
 
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
+def cell_side(rows_per_chunk: int) -> int:
+    """Rows of either side in one cell, so that a cell has at most ``rows_per_chunk`` pairs."""
+    return max(1, math.isqrt(rows_per_chunk))
+
+
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
     key: list[str],
     condition: Column | None = None,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    salt: str | None = None,
     stats_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner join of a side that may hold hot keys with a side holding few rows per key.
+    """Inner join in which no task makes all pairs of a hot key.
 
-    Rows of a hot key on the big side are spread over hash salts of ``salt``
-    (a column of the big side) and the small side's rows of that key are copied
-    to every salt, so no task joins a whole hot key. ``condition`` filters the
-    joined rows. ``stats_from`` may name a cheaper frame whose key counts bound
-    the big side's (such as the raw table before deduplication and joins).
+    A key with many pairs gets a grid. Each row of it goes to one column (left side) or
+    one row (right side) of cells, by hash, and is copied along it; so every pair meets
+    in exactly one cell. ``condition`` filters the joined rows. ``stats_from`` may name a
+    cheaper frame whose key counts bound the left side's (such as the raw table before
+    deduplication and joins).
     """
-    hot = hot_keys(stats_from if stats_from is not None else big, key, None, rows_per_chunk)
-    if hot.count == 0:
-        joined = big.join(small, key, "inner")
+    wide = (left if stats_from is None else stats_from).groupBy(*key).agg(F.count(F.lit(1)).alias("_wide"))
+    tall = right.groupBy(*key).agg(F.count(F.lit(1)).alias("_tall"))
+    hot, n = hot_table(wide.join(tall, key).where(F.col("_wide") * F.col("_tall") > rows_per_chunk))
+    if n == 0:
+        joined = left.join(right, key, "inner")
     else:
-        b = with_chunk(big, hot, salt=F.col(salt))
-        s = chunk_count(small, hot).withColumn(CHUNK, F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))).drop("_chunks")
-        joined = b.join(s, [*key, CHUNK], "inner").drop(CHUNK)
+        sizes = [F.coalesce(F.ceil(F.col(c) / cell_side(rows_per_chunk)), F.lit(1)) for c in ("_wide", "_tall")]
+
+        def dealt(df: DataFrame, own: int) -> DataFrame:
+            place = F.pmod(F.xxhash64(*df.columns), sizes[own])
+            rows = df.join(hot, key, "left").withColumn(CELL[own], place)
+            return rows.withColumn(CELL[1 - own], F.explode(F.sequence(F.lit(0).cast("long"), sizes[1 - own] - 1))).drop("_wide", "_tall")
+
+        joined = dealt(left, 0).join(dealt(right, 1), [*key, *CELL], "inner").drop(*CELL)
     return joined.where(condition) if condition is not None else joined

@@ -273,7 +273,7 @@ def report_reconciliation(spark: SparkSession, base_dir: str, rows_per_chunk: in
 def _redistributed_pairs(t, rules, rows_per_chunk: int):
     tl = attr.credited_timeline(t.sessions, t.conversions, t.weights, rows_per_chunk)
     pairs = journeys.journey_pairs(tl)
-    return redistribution.redistribute(pairs, rules, chunked=tl.hot.count > 0)
+    return redistribution.redistribute(pairs, rules, chunked=tl.chunked)
 
 
 def _redistribute_one(spark: SparkSession, base_dir: str, rule_id: str, rows_per_chunk: int) -> DataFrame:
@@ -305,25 +305,24 @@ def redistribute_later(spark: SparkSession, base_dir: str, rows_per_chunk: int =
     return _redistribute_one(spark, base_dir, rule_id, rows_per_chunk)
 
 
-def _rule_set_pairs(spark: SparkSession, base_dir: str, rule_set: str, rows_per_chunk: int):
+def attribution_with_rule_set(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, rule_set: str = "standard") -> DataFrame:
+    """Corrected credit after a rule set redistributes each phase, then averaged into ihc."""
     t = load_inputs(spark, base_dir)
     rules = redistribution.load_rules(t.rules, rule_set=rule_set)
     out = _redistributed_pairs(t, rules, rows_per_chunk)
     phases = {r.phase for r in rules}
     parts = [F.col(f"{p}_redistributed") if p in phases else F.col(p) for p in credit.PHASES]
-    return t, out.withColumn("ihc", (parts[0] + parts[1] + parts[2]) / F.lit(3.0))
-
-
-def attribution_with_rule_set(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, rule_set: str = "standard") -> DataFrame:
-    """Corrected credit after a rule set redistributes each phase, then averaged into ihc."""
-    _, out = _rule_set_pairs(spark, base_dir, rule_set, rows_per_chunk)
-    return out.select("conv_id", "session_id", F.lit(rule_set).alias("rule_set"), "ihc")
+    ihc = (parts[0] + parts[1] + parts[2]) / F.lit(3.0)
+    return out.select("conv_id", "session_id", F.lit(rule_set).alias("rule_set"), ihc.alias("ihc"))
 
 
 def channel_report_redistributed(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, rule_set: str = "standard") -> DataFrame:
     """Corrected channel-day report whose credit is the rule set's redistributed credit."""
-    t, out = _rule_set_pairs(spark, base_dir, rule_set, rows_per_chunk)
-    return reporting.channel_report(t.sessions, t.costs, out)
+    t = load_inputs(spark, base_dir)
+    rules = redistribution.load_rules(t.rules, rule_set=rule_set)
+    sessions, conversions = attr.credited_sessions(t.sessions, t.weights), journeys.timed_conversions(t.conversions)
+    credited = redistribution.redistributed_credit_in_journeys(sessions, conversions, rules, rows_per_chunk)
+    return reporting.session_report(t.sessions, t.costs, credited)
 
 
 # ---------------------------------------------------------------- scorer exchange

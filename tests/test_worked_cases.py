@@ -158,12 +158,9 @@ def test_summaries_from_ranks(spark, tables):
     assert summary["c2"]["days_to_convert"] == 1
     assert _close(summary["c2"]["ihc"], 0.7 + 0.4 + 0.5 + 0.8)
     assert _close(summary["c3"]["ihc"], 0.0)
-    totals = {
-        r["session_id"]: r
-        for r in summaries.session_credit_totals(
-            tables["sessions"], tables["conversions"], tables["weights"], rows_per_chunk=2
-        ).collect()
-    }
+    sessions, conversions = journeys.timed_sessions(tables["sessions"]), journeys.timed_conversions(tables["conversions"])
+    credited = attr.credit_in_journeys(sessions, conversions, tables["weights"], rows_per_chunk=2)
+    totals = {r["session_id"]: r for r in summaries.session_credit_totals(credited).collect()}
     assert totals["s1"]["journeys"] == 2 and _close(totals["s1"]["ihc_revenue"], 0.7 * 150)
     assert totals["s3"]["journeys"] == 1 and _close(totals["s3"]["ihc"], 0.8)
     assert "s6" not in totals and "s7" not in totals
