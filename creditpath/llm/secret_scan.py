@@ -97,9 +97,10 @@ def candidates(docs: DataFrame) -> DataFrame:
         for batch in portions(batches):
             rows: list[list] = [[], [], [], [], [], [], [], []]
             for doc_id, key, text in zip(*(batch[x].to_pylist() for x in ("doc_id", "text_hash", "text")), strict=True):
+                judged: dict[tuple[int, int], list[float]] = {}  # named values; long ones have many parts
                 for start, end, whole in proposed(text):
-                    own = features(text, start, end)
-                    for column, value in zip(rows, (doc_id, key, start, end, text[start:end], own, whole is not None, features(text, *whole) if whole else own), strict=True):
+                    own = judged[start, end] = features(text, start, end)
+                    for column, value in zip(rows, (doc_id, key, start, end, text[start:end], own, whole is not None, judged[whole] if whole else own), strict=True):
                         column.append(value)
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.list_(pa.float64()), pa.bool_(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(rows, kinds, strict=True)], [x.split()[0] for x in FOUND.split(", ")])
