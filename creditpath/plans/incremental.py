@@ -2,8 +2,8 @@
 
 * New conversions only: score the conversions whose conv_id is not yet in the
   stored attribution table and append their rows. New rows are first written to a
-  folder of their own; if the append then stops part-way, the next run adds those
-  of them that are missing, by their full key.
+  folder of their own, which is emptied after the append; if the append stops part-way,
+  the next run finds them there and adds those that are missing, by their full key.
 * Report merge: recompute the corrected report and upsert it by channel and date,
   so that late sessions and conversions update past days.
 * Landing: validate input tables, keep exact repeats once, quarantine faulty rows
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from creditpath import schemas
 from creditpath.operators import attribution as attr
-from creditpath.operators import quality, reporting, skew
+from creditpath.operators import quality, skew
 from creditpath.sources import store
 
 
@@ -48,9 +48,15 @@ def append_new_conversions(
     rows = attr.attribution(attr.credited_pairs(sessions, new, weights, rows_per_chunk))
     rows.write.mode("overwrite").parquet(pending)
     spark.read.schema(schemas.ATTRIBUTION).parquet(pending).write.mode("append").parquet(table_path)
+    clear_pending(spark, table_path)
     return spark.read.schema(schemas.ATTRIBUTION).parquet(table_path)
 
 
+def clear_pending(spark: SparkSession, table_path: str) -> None:
+    """Forget rows that wait for an append to the table: it has them, or starts anew."""
+    spark.createDataFrame([], schemas.ATTRIBUTION).write.mode("overwrite").parquet(f"{table_path}_pending")
+
+
 def merge_report(spark: SparkSession, report: DataFrame, table_path: str) -> tuple[DataFrame, dict[str, int]]:
     """Upsert a channel report into the stored report by (channel_name, date)."""
     changes = store.merge_by_key(spark, report, table_path, schemas.key_of("channel_reporting"))
@@ -75,8 +81,3 @@ def load_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str)
             q.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "reason", "rows")
         )
     return reduce(DataFrame.unionByName, parts)
-
-
-def corrected_report(sessions: DataFrame, costs: DataFrame, conversions: DataFrame, weights: DataFrame, rows_per_chunk: int = skew.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    pairs = attr.credited_pairs(sessions, conversions, weights, rows_per_chunk)
-    return reporting.channel_report(sessions, costs, pairs.select("channel_name", "event_date", "ihc", "revenue"))
