@@ -133,64 +133,90 @@ def _cut(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return data[at], own[order], text[order]
 
 
+def _through(model: Model, classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each piece does to the state before it (pieces by states by states), scaled, and the log10 of the scales."""
+    states = len(model.first)
+    active = np.searchsorted(-lengths, -np.arange(1, len(classes) + 1), side="right")
+    emits = np.ascontiguousarray(model.emits.T)
+    through = np.tile(np.eye(states), (len(lengths), 1, 1))
+    logs = np.zeros(len(lengths))
+    for t in range(int(lengths.max(initial=0))):
+        n = active[t]
+        now = (through[:n].reshape(-1, states) @ model.steps).reshape(n, states, states) * emits[classes[t, :n], None, :]
+        if t % 16 == 15:
+            top = now.max(axis=(1, 2))
+            now /= top[:, None, None]
+            logs[:n] += np.log10(top)
+        through[:n] = now
+    return through, logs
+
+
+def _rounds(text: np.ndarray) -> list[np.ndarray]:
+    """The first pieces of all texts, then the second ones, and so on; pieces of a text come in order."""
+    order = np.argsort(text, kind="stable")
+    turn = np.arange(len(text)) - np.searchsorted(text[order], text[order])
+    return np.split(order[np.argsort(turn, kind="stable")], np.cumsum(np.bincount(turn))[:-1])
+
+
 def _expected(model: Model, texts: list[bytes], size: int = 64) -> np.ndarray:
-    """Expected counts of first states, steps and emissions, by the scaled forward and backward recursion."""
+    """Expected counts of first states, steps and emissions over whole texts, by the scaled forward and backward recursion.
+
+    Both run over all pieces of all texts at once. What a piece does to any state before it
+    tells the forward values at its start and the backward values at its end.
+    """
     states = len(model.first)
-    classes, lengths, _ = _cut(texts, size)
+    classes, lengths, text = _cut(texts, size)
+    if not len(text):
+        return np.zeros(states + states**2 + states * CLASSES)
     active = np.searchsorted(-lengths, -np.arange(1, size + 1), side="right")
     emits = np.ascontiguousarray(model.emits.T)
+    through, _ = _through(model, classes, lengths)
+    rounds = _rounds(text)
+    start, back = np.empty((len(text), states)), np.empty((len(text), states))
+    at, to = np.tile(model.first, (len(texts), 1)), np.ones((len(texts), states))
+    for pieces in rounds:
+        own = text[pieces]
+        start[pieces] = at[own]
+        now = np.einsum("pi,pij->pj", at[own], through[pieces])
+        at[own] = now / now.sum(axis=1, keepdims=True)
+    for pieces in reversed(rounds):
+        own = text[pieces]
+        back[pieces] = to[own]
+        now = np.einsum("pij,pj->pi", through[pieces], to[own])
+        to[own] = now / now.max(axis=1, keepdims=True)
     forward, scale = [], []
-    now = np.broadcast_to(model.first, (len(lengths), states))
-    for t in range(int(lengths.max(initial=0))):
+    now = start
+    for t in range(int(lengths.max())):
         n = active[t]
         now = (now[:n] @ model.steps) * emits[classes[t, :n]]
         scale.append(now.sum(axis=1, keepdims=True))
         now = now / scale[-1]
         forward.append(now)
     steps, emitted = np.zeros((states, states)), np.zeros((CLASSES, states))
-    back = np.ones((len(lengths), states))
+    last = np.concatenate([f[n:] for f, n in zip(forward, [*active[1 : len(forward)], 0], strict=True)][::-1])
+    back /= (last * back).sum(axis=1, keepdims=True)  # now forward times backward values sum to 1 everywhere
     seen: list[np.ndarray] = []
     for t in range(len(forward) - 1, -1, -1):
         n = active[t]
         seen.append(forward[t] * back[:n])
         right = emits[classes[t, :n]] * back[:n] / scale[t]
-        left = forward[t - 1][:n] if t else np.broadcast_to(model.first, (n, states))
+        left = forward[t - 1][:n] if t else start
         steps += left.T @ right
         back[:n] = right @ model.steps.T
-    if seen:
-        where = np.concatenate([classes[t, : active[t]] for t in range(len(forward) - 1, -1, -1)])
-        weight = np.concatenate(seen)
-        for k in range(states):
-            emitted[:, k] = np.bincount(where, weight[:, k], CLASSES)
-    first = (model.first * back).sum(axis=0)
+    where = np.concatenate([classes[t, : active[t]] for t in range(len(forward) - 1, -1, -1)])
+    weight = np.concatenate(seen)
+    for k in range(states):
+        emitted[:, k] = np.bincount(where, weight[:, k], CLASSES)
+    first = (model.first * back[rounds[0]]).sum(axis=0)
     return np.concatenate([first, (steps * model.steps).ravel(), emitted.T.ravel()])
 
 
 def log10_likelihood(model: Model, texts: list[bytes], size: int = 128) -> np.ndarray:
-    """The exact log10 probability of each text's classes.
-
-    The forward recursion runs over all pieces of all texts at once, for each state that a
-    piece may start from; the pieces of a text are then chained.
-    """
-    states = len(model.first)
+    """The exact log10 probability of each text's classes, piece by piece."""
     classes, lengths, text = _cut(texts, size)
-    active = np.searchsorted(-lengths, -np.arange(1, size + 1), side="right")
-    emits = np.ascontiguousarray(model.emits.T)
-    through = np.tile(np.eye(states), (len(lengths), 1, 1))
-    logs = np.zeros(len(lengths))
-    for t in range(int(lengths.max(initial=0))):
-        n = active[t]
-        now = (through[:n].reshape(-1, states) @ model.steps).reshape(n, states, states) * emits[classes[t, :n], None, :]
-        if t % 16 == 15:
-            top = now.max(axis=(1, 2))
-            now /= top[:, None, None]
-            logs[:n] += np.log10(top)
-        through[:n] = now
+    through, logs = _through(model, classes, lengths)
     out, at = np.zeros(len(texts)), np.tile(model.first, (len(texts), 1))
-    order = np.argsort(text, kind="stable")  # full pieces come first, in order
-    turn = np.arange(len(text)) - np.searchsorted(text[order], text[order])
-    for k in range(int(turn.max(initial=-1)) + 1):
-        pieces = order[turn == k]
+    for pieces in _rounds(text) if len(text) else []:
         own = text[pieces]
         now = np.einsum("pi,pij->pj", at[own], through[pieces])
         total_now = now.sum(axis=1)

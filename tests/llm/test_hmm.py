@@ -46,3 +46,23 @@ def test_counts_and_held_out_gain(spark):
 
 def test_empty_table(spark):
     assert hmm.score_texts(documents(spark, [])).count() == 0
+
+
+def test_expected_counts_equal_a_sum_over_all_paths():
+    rng = np.random.default_rng(7)
+    share = lambda *shape: rng.dirichlet(np.ones(shape[-1]), shape[:-1])
+    model = hmm.Model(share(2), share(2, 2), np.zeros((2, hmm.CLASSES)))
+    model.emits[:, :4] = share(2, 4)
+    texts = [rng.integers(0, 4, n).astype(np.uint16) for n in (8, 1, 3, 7, 6)]
+    first, steps, emitted = np.zeros(2), np.zeros((2, 2)), np.zeros((2, hmm.CLASSES))
+    for text in texts:
+        paths = list(itertools.product((0, 1), repeat=len(text) + 1))
+        chance = np.array([model.first[p[0]] * np.prod([model.steps[a, b] * model.emits[b, c] for a, b, c in zip(p, p[1:], text, strict=False)]) for p in paths])
+        for path, weight in zip(paths, chance / chance.sum(), strict=True):
+            first[path[0]] += weight
+            for a, b, c in zip(path, path[1:], text, strict=False):
+                steps[a, b] += weight
+                emitted[b, c] += weight
+    for size in (3, 64):  # pieces shorter and longer than the texts
+        got = hmm._expected(model, [t.tobytes() for t in texts], size)
+        assert got == pytest.approx(np.concatenate([first, steps.ravel(), emitted.ravel()]), abs=1e-9)
