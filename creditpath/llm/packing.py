@@ -7,9 +7,9 @@ and places the documents this displaces by best fit; mutation empties the worst
 
 The documents are dealt over tribes of bounded size. Each tribe's plans evolve on several
 islands, each a task with its own random start. After an epoch every island gets the
-best plans of its tribe's islands. After the last one the fullest bins are final, and the
-documents in the others go on to the next round, where fewer, new tribes pack them
-together, until one tribe is left.
+best plans of its tribe's islands. After the last one the fullest bins are final, at least
+half of them, and the documents in the others go on to the next round, where fewer, new
+tribes pack them together, until one tribe is left.
 """
 
 from __future__ import annotations
@@ -25,76 +25,109 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from creditpath.llm.storage import in_small_batches, stored
 from creditpath.llm.text import portions
 
 LENGTH = 4096
 #: Documents that a tribe packs, islands of a tribe, plans of an island, generations of an epoch and epochs of a round.
-TRIBE, ISLANDS, PLANS, GENERATIONS, EPOCHS = 2000, 2, 4, 6, 2
+TRIBE, ISLANDS, PLANS, GENERATIONS, EPOCHS = 2000, 2, 8, 40, 2
 #: Bins filled to this share are final after a round.
 FULL = 0.998
 #: Words whose tokens a worker remembers.
 MEMORY = 400_000
 
-_known: dict[str, tuple[Tokenizer, np.ndarray, dict[str, bytes]]] = {}
+#: The characters by which byte-level vocabularies name the bytes 0 to 255: visible ones as they are, others from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_NAMES = {b: b for b in VISIBLE} | {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - set(VISIBLE)))}
 
 
-def _encoded(words: list[str], tokenizer: Tokenizer, last: np.ndarray) -> Iterator[bytes]:
-    """The token ids of each word.
+class Words:
+    """Token ids of words, each tokenized once and remembered.
 
-    Many words are encoded as one text, as each call costs more than a word does. They are
-    told apart by their ``last`` tokens; if one has several of these, all go one by one.
+    Most of a tokenizer's time goes into its regular expressions. If it lower-cases words
+    and then merges their bytes, words of letters go straight to the merges.
     """
-    for at in range(0, len(words), 4096):
-        some = words[at : at + 4096]
-        ids = np.array(tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
-        ends = 4 * (np.flatnonzero(last[ids]) + 1)
-        if len(ends) == len(some) and all(map(str.isalpha, some)):
-            code, start = ids.tobytes(), 0
-            for end in ends.tolist():
-                yield code[start:end]
-                start = end
-        else:
-            for own in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(own.ids, "<u4").tobytes()
 
+    def __init__(self, path: str):
+        self.whole = Tokenizer.from_file(path)
+        self.merges = Tokenizer(self.whole.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
+        self.last = np.zeros(self.whole.get_vocab_size(), bool)
+        self.last[[k for token, k in self.whole.get_vocab().items() if token.endswith("</w>")]] = True
+        self.special = [token.content.lower() for token in self.whole.get_added_tokens_decoder().values()]
+        self.seen: dict[str, bytes] = {}
+        probe = ["Hello", "WORLD", "été", "Straße", "слово", "x"]
+        plain, direct = list(self._each(probe)), [x.ids for x in self.merges.encode_batch_fast([self._named(w.lower()) for w in probe])]
+        self.direct = plain == [np.array(x, "<u4").tobytes() for x in direct]
+
+    @staticmethod
+    def _named(word: str) -> str:
+        return word.encode().decode("latin-1").translate(BYTE_NAMES)
+
+    def _each(self, words: list[str]) -> Iterator[bytes]:
+        for own in self.whole.encode_batch_fast(words, add_special_tokens=False):
+            yield np.array(own.ids, "<u4").tobytes()
+
+    def _of_letters(self, words: list[str]) -> Iterator[bytes]:
+        """Many words go as one text, as each call costs more than a word does; their last tokens tell them apart."""
+        for at in range(0, len(words), 4096):
+            some = words[at : at + 4096]
+            ids = np.array(self.merges.encode_batch_fast([" ".join(map(self._named, some))])[0].ids, "<u4")
+            ends = 4 * (np.flatnonzero(self.last[ids]) + 1)
+            if len(ends) == len(some):
+                code, start = ids.tobytes(), 0
+                for end in ends.tolist():
+                    yield code[start:end]
+                    start = end
+            else:
+                yield from self._each(some)
+
+    def of(self, text: str) -> list[str]:
+        """The words of a text as they are remembered."""
+        if self.direct:
+            # a capital sigma has one small form here, whatever follows it
+            plain = (text if text.isascii() else normalize("NFC", text).replace("\u03a3", "\u03c3")).lower()
+            text = text if any(token in plain for token in self.special) else plain
+        # Four control characters end words for split() but not for the tokenizer.
+        return [text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+
+    def learn(self, words: set[str]) -> None:
+        if len(self.seen) > MEMORY:
+            self.seen.clear()
+        new, letters, others = [], set(), set()
+        for word in words.difference(self.seen):
+            # Marks after a word's letters are tokens of their own.
+            stem = word.rstrip(punctuation) if self.direct else ""
+            if not stem.isalpha() or stem != stem.lower():
+                others.add(word)
+            elif len(stem) == len(word):
+                letters.add(word)
+            else:
+                marks = word[len(stem) :]
+                letters.add(stem)
+                others.add(marks)
+                new.append((word, stem, marks))
+        for known, encode in ((letters, self._of_letters), (others, self._each)):
+            own = list(known.difference(self.seen))
+            self.seen.update(zip(own, encode(own), strict=True))
+        for word, stem, marks in new:
+            self.seen[word] = self.seen[stem] + self.seen[marks]
 
-def _token_bytes(path: str, texts: list[str]) -> Iterator[bytes]:
-    """The token ids of each text as little-endian 32-bit numbers.
 
-    The vocabulary's tokens never reach over white space, so each word is tokenized once
-    and remembered.
-    """
+_known: dict[str, Words] = {}
+
+
+def _token_bytes(path: str, texts: list[str]) -> Iterator[bytes]:
+    """The token ids of each text as little-endian 32-bit numbers; no token reaches over white space."""
     if path not in _known:
-        tokenizer = Tokenizer.from_file(path)
-        last = np.zeros(tokenizer.get_vocab_size(), bool)
-        last[[k for token, k in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        _known[path] = (tokenizer, last, {})
-    tokenizer, last, seen = _known[path]
-    # Four control characters end words for split() but not for the tokenizer.
-    parts = [[text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split() for text in texts]
-    if len(seen) > MEMORY:
-        seen.clear()
-    # Marks after a word's letters are tokens of their own, and case does not count.
-    new, letters, others = {}, set(), set()
-    for word in [word for word in set().union(*parts) if word not in seen]:
-        stem = word.rstrip(punctuation)
-        if stem.isalpha() and (stem.isascii() or normalize("NFC", stem).lower().isalpha()):
-            plain, marks = stem.lower() if stem.isascii() else stem, word[len(stem) :]
-            letters.add(plain)
-            if marks:
-                others.add(marks)
-            new[word] = plain, marks
-        else:
-            others.add(word)
-    for words in (letters, others):
-        own = [word for word in words if word not in seen]
-        seen.update(zip(own, _encoded(own, tokenizer, last), strict=True))
-    for word, (plain, marks) in new.items():
-        seen[word] = seen[plain] + seen[marks] if marks else seen[plain]
+        _known[path] = Words(path)
+    words = _known[path]
+    parts = list(map(words.of, texts))
+    words.learn(set().union(*parts))
     for own in parts:
-        yield b"".join(map(seen.__getitem__, own))
+        yield b"".join(map(words.seen.__getitem__, own))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, length: int, end: int) -> Iterator[pa.RecordBatch]:
@@ -140,53 +173,68 @@ def best_fit(bins: list[list[int]], free: list[int], sizes: list[int], items: li
         open_rooms |= 1 << free[k]
 
 
-def _fitness(free: list[int], length: int) -> float:
+Plan = list[list[int]]
+
+
+def _fitness(plan: Plan, sizes: list[int], length: int) -> float:
     """Mean square of the bins' fill: few full bins beat many half-full ones."""
-    fill = 1 - np.array(free) / length
-    return float((fill**2).mean())
+    return float(np.mean([(_fill(own, sizes) / length) ** 2 for own in plan]))
 
 
-def _rebuilt(bins: list[list[int]], sizes: list[int], loose: list[int], length: int) -> list[list[int]]:
+def _dealt(bins: Plan, sizes: list[int], loose: list[int], length: int, rng: np.random.Generator | None = None) -> Plan:
+    """The bins with the loose documents placed by best fit, all at once or, with ``rng``, in small random lots."""
     free = [length - _fill(own, sizes) for own in bins]
-    best_fit(bins, free, sizes, loose, length)
+    lot = len(loose)
+    if rng is not None:
+        loose, lot = rng.permutation(loose).tolist(), int(rng.integers(4, 40))
+    for at in range(0, len(loose), max(1, lot)):
+        best_fit(bins, free, sizes, loose[at : at + lot], length)
     return bins
 
 
-def _cross(giver: list[list[int]], taker: list[list[int]], sizes: list[int], length: int, rng: np.random.Generator) -> list[list[int]]:
-    """The taker's plan with some of the giver's fullest bins put in whole."""
+def cross(giver: Plan, taker: Plan, sizes: list[int], length: int, rng: np.random.Generator) -> Plan:
+    """The taker's plan with some of the giver's well-filled bins put in whole.
+
+    Bins of the taker that hold the same documents go; best fit places what else was in them.
+    """
     by_fill = sorted(giver, key=lambda own: -_fill(own, sizes))
-    count = int(rng.integers(1, max(2, len(giver) // 2 + 1)))
-    given = by_fill[:count]
+    well = sum(_fill(own, sizes) >= FULL * length for own in giver)
+    given = by_fill[: int(rng.integers(1, max(2, well + 1)))]
     taken = {i for own in given for i in own}
-    kept = [own for own in taker if taken.isdisjoint(own)]
+    kept = [list(own) for own in taker if taken.isdisjoint(own)]
     loose = [i for own in taker if not taken.isdisjoint(own) for i in own if i not in taken]
-    return _rebuilt([list(own) for own in given] + [list(own) for own in kept], sizes, loose, length)
-
-
-def _mutate(plan: list[list[int]], sizes: list[int], length: int, rng: np.random.Generator) -> list[list[int]]:
-    """The plan with its emptiest bin and a few others dealt out again."""
-    fill = [_fill(own, sizes) for own in plan]
-    out = {int(np.argmin(fill)), *rng.integers(0, len(plan), 3).tolist()}
-    return _rebuilt([list(own) for k, own in enumerate(plan) if k not in out], sizes, [i for k in out for i in plan[k]], length)
-
-
-def evolve(sizes: list[int], plans: list[list[list[int]]], length: int, rng: np.random.Generator) -> list[list[list[int]]]:
-    """One epoch of an island: its plans after some generations, best first. None given: new ones."""
-    least = -(-sum(sizes) // length)
-    while len(plans) < PLANS:
-        order = rng.permutation(len(sizes)).tolist() if plans else []
-        few = order[: len(order) // 4]  # a random part is packed first, the rest by size
-        plans.append(_rebuilt(_rebuilt([], sizes, few, length), sizes, sorted(set(range(len(sizes))) - set(few)), length))
-    free = lambda plan: [length - _fill(own, sizes) for own in plan]
-    rank = lambda plan: (len(plan), -_fitness(free(plan), length))
-    plans.sort(key=rank)
+    return _dealt([list(own) for own in given] + kept, sizes, loose, length)
+
+
+def _mutate(plan: Plan, sizes: list[int], length: int, rng: np.random.Generator) -> Plan:
+    """The plan with up to half of the bins that are not full dealt out again."""
+    poor = [k for k, own in enumerate(plan) if _fill(own, sizes) < FULL * length]
+    if not poor:
+        return plan
+    out = set(rng.choice(poor, min(len(poor), int(rng.integers(2, max(3, len(poor) // 2 + 1)))), replace=False).tolist())
+    return _dealt([own for k, own in enumerate(plan) if k not in out], sizes, [i for k in out for i in plan[k]], length, rng)
+
+
+def evolve(sizes: list[int], plans: list[Plan], length: int, rng: np.random.Generator) -> list[Plan]:
+    """One epoch of an island: its plans after some generations, best first. None given: new ones.
+
+    It ends early with at most one sequence in 200 more than the tokens need: the next
+    round packs the emptiest bins again.
+    """
+    enough = -(-sum(sizes) // length) * 1.005
+    every = list(range(len(sizes)))
+    plans = plans or [_dealt([], sizes, every, length)]
+    if min(map(len, plans)) <= enough:
+        return sorted(plans, key=len)
+    plans = plans + [_dealt([], sizes, every, length, rng) for _ in range(PLANS - len(plans))]
+    ranked = sorted(((_fitness(plan, sizes, length), plan) for plan in plans), key=lambda x: -x[0])
     for _ in range(GENERATIONS):
-        if len(plans[0]) == least:
+        if len(ranked[0][1]) <= enough:
             break
-        a, b = rng.choice(len(plans), 2, replace=False)
-        child = _mutate(_cross(plans[a], plans[b], sizes, length, rng), sizes, length, rng)
-        plans = sorted([*plans, child], key=rank)[:PLANS]
-    return plans
+        a, b = rng.choice(len(ranked), 2, replace=False)
+        child = _mutate(cross(ranked[a][1], ranked[b][1], sizes, length, rng), sizes, length, rng)
+        ranked = sorted([*ranked, (_fitness(child, sizes, length), child)], key=lambda x: -x[0])[:PLANS]
+    return sorted((plan for _, plan in ranked), key=len)
 
 
 def _epoch(batches: Iterator[pa.RecordBatch], epoch: int, length: int) -> Iterator[pa.RecordBatch]:
@@ -251,10 +299,10 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = 1) ->
         placed = _pack_tribes(open_items, turn, tribes, length).withColumn("sequence_id", F.lit(turn << 56) + F.col("tribe") * (1 << 20) + F.col("bin"))
         own = Window.partitionBy("sequence_id")
         order = own.orderBy("doc_id", "piece", "start", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
-        placed = stored(placed.select(*ITEM, "sequence_id", F.coalesce(F.sum("length").over(order), F.lit(0)).alias("offset"), F.sum("length").over(own).alias("filled")))
-        full = F.col("filled") >= FULL * length
-        left = placed.where(~full).count()
-        last = tribes == 1 or left > 0.9 * count
+        placed = placed.select(*ITEM, "tribe", "sequence_id", F.coalesce(F.sum("length").over(order), F.lit(0)).alias("offset"), F.sum("length").over(own).alias("filled"))
+        placed = stored(placed.withColumn("usual", F.median("filled").over(Window.partitionBy("tribe"))))
+        full = F.col("filled") >= F.least(F.lit(FULL * length), F.col("usual"))
+        left, last = placed.where(~full).count(), tribes == 1
         done = done.union((placed if last else placed.where(full)).select(*ITEM, "sequence_id", "offset"))
         open_items, count, turn = placed.where(~full).select(*ITEM), 0 if last else left, turn + 1
     return done
