@@ -7,6 +7,7 @@ import random
 
 import corpus_pipeline
 from conftest import documents
+from pyspark.sql import functions as F
 
 
 def test_stages(spark):
@@ -28,7 +29,17 @@ def test_missing_and_repeated_ids(spark, tmp_path):
     a, b, c, d, e, item = (text(60) for _ in range(6))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = documents(spark, [a, a, b, f"{c} {item}", d, e, f"{e} {item}"], [1, None, None, None, 7, 7, 7])
+    for name in ("own_id", "first_id", "first_hash", "text_hash", "component_id"):
+        docs = docs.withColumn(name, F.lit(1))
     for stage in (corpus_pipeline.quality_stage, corpus_pipeline.near_duplicate_stage, corpus_pipeline.benchmark_stage):
         docs = stage(spark, docs, str(tmp_path))
     assert {(r.doc_id, r.text) for r in docs.collect()} == {(1, a), (None, b), (7, d), (7, e)}
-    assert docs.count() == 4
+    assert docs.count() == 4 and docs.columns[-1] == "component_id"
+
+
+def test_empty_table(spark, tmp_path):
+    spark.createDataFrame([(1, "some words of an item")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, [])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path))
+    assert docs.count() == 0 and "sequence_id" in docs.columns
