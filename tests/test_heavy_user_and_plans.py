@@ -3,7 +3,7 @@
 The landing folder is built by the test: a made-up heavy visitor with hundreds
 of sessions (exact repeats, ties at one instant, an unparsable time) and a few
 orders, next to light users. Jobs run with tiny chunks so the heavy user is
-split across many windows and salts, and must still equal the reference SQL.
+split across many windows and cells, and must still equal the reference SQL.
 """
 
 from __future__ import annotations
