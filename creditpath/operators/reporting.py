@@ -41,6 +41,12 @@ def spend_by_channel_day(sessions: DataFrame, costs: DataFrame) -> DataFrame:
     )
 
 
+def spend_by_channel(sessions: DataFrame, costs: DataFrame) -> DataFrame:
+    """channel_name and cost over the whole period, for every channel with a session."""
+    total = F.coalesce(F.sum("cost").cast("double"), F.lit(0.0))
+    return sessions_with_cost(sessions, costs).groupBy("channel_name").agg(total.alias("cost"))
+
+
 def credit_by_channel_day(credit_rows: DataFrame, ihc: str = "ihc", revenue: str = "revenue") -> DataFrame:
     """Sum of credit and credit times revenue per session channel and day.
 

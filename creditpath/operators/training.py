@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditpath.operators import skew
+
 DEFAULT_PRIOR = 10.0
 # Engagement flag of each phase and the journey role in which it earns credit.
 PHASE_FLAGS = {
@@ -51,7 +53,8 @@ def learn_weights(journey_rows: DataFrame, prior: float = DEFAULT_PRIOR) -> Data
         flagged = F.col(flag) > 0
         aggs.append(F.count_if(flagged).alias(f"_flagged_{phase}"))
         aggs.append(F.count_if(flagged & roles[phase]).alias(f"_in_role_{phase}"))
-    per_channel = journey_rows.groupBy("channel_label").agg(*aggs)
+    # One row per channel, kept so that the journeys are read once.
+    per_channel = skew.cut_lineage(journey_rows.groupBy("channel_label").agg(*aggs))
     # The six totals over all channels are one aggregated row, read as plain numbers.
     totals = per_channel.agg(
         *[F.sum(f"_flagged_{p}").alias(f"flagged_{p}") for p in PHASE_FLAGS],

@@ -18,7 +18,21 @@ from creditpath import schemas
 
 from creditpath.functions.clock import to_date
 from creditpath.operators import attribution as attr
-from creditpath.operators import credit, journeys, quality, redistribution, reporting, scorer, skew, summaries, training
+from creditpath.operators import (
+    credit,
+    journeys,
+    models,
+    part_replies,
+    quality,
+    redistribution,
+    reply_fields,
+    reporting,
+    request_packing,
+    scorer,
+    skew,
+    summaries,
+    training,
+)
 from creditpath.plans import deliveries, incremental, presets, run
 from creditpath.session import output_dir
 from creditpath.sources import files, store
@@ -412,6 +426,45 @@ def request_batches(spark: SparkSession, base_dir: str, rows_per_chunk: int = RO
     return scorer.request_batches(journeys.journey_pairs(tl), lengths, _standard_rules(t), max_journeys, buckets)
 
 
+def scoring_requests_within_limit(
+    spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, max_bytes: int = 20_000, out_dir: str | None = None
+) -> DataFrame:
+    """Scorer requests of at most ``max_bytes``, written as JSON files.
+
+    Short journeys share a request and too long ones are cut into numbered parts. Sessions
+    too large for any request are written apart, to ``set_aside``.
+    """
+    t = load_inputs(spark, base_dir)
+    out = out_dir or _out(spark, base_dir, "requests_within_limit")
+    pairs = journeys.journey_pairs(_timeline(t, rows_per_chunk))
+    packed = request_packing.requests_within(pairs, _standard_rules(t), max_bytes, rows_per_chunk)
+    files.write_documents_json(packed.set_aside, f"{out}/set_aside")
+    files.write_documents_json(packed.requests, f"{out}/requests")
+    return files.read_documents_json(spark, f"{out}/requests", request_packing.REQUEST)
+
+
+def combine_part_replies(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Credit of journeys that were sent to the scorer in parts, one row per conversion and session.
+
+    Writes the combined credit and, apart from it, the parts that still lack a usable
+    reply and the unusable replies with their response_id and reason.
+    """
+    t = load_inputs(spark, base_dir)
+    out = out_dir or _out(spark, base_dir, "part_credit")
+    parts = skew.cut_lineage(part_replies.latest_parts(t.part_responses))
+    part_replies.combined_credit(parts).write.mode("overwrite").parquet(f"{out}/combined_credit")
+    part_replies.missing_parts(t.part_responses, parts).write.mode("overwrite").parquet(f"{out}/missing_parts")
+    scorer.unusable_replies(t.part_responses).write.mode("overwrite").parquet(f"{out}/unusable_replies")
+    return spark.read.parquet(f"{out}/combined_credit")
+
+
+def scorer_reply_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field that the scorer's replies hold, known or new, with its type and first arrival."""
+    t = load_inputs(spark, base_dir)
+    columns = ["response_id", "received_at", "body"]
+    return reply_fields.fields(t.responses.select(*columns).unionByName(t.part_responses.select(*columns)))
+
+
 # ---------------------------------------------------------------- files and stored tables
 
 
@@ -587,3 +640,40 @@ def train_ihc_weights(spark: SparkSession, base_dir: str, rows_per_chunk: int =
     """Learn per-channel initializer, holder and closer weights from the corrected journeys."""
     pairs = journeys.journey_pairs(_timeline(load_inputs(spark, base_dir), rows_per_chunk))
     return training.learn_weights(pairs, prior)
+
+
+def weights_retraining_run(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, out_dir: str | None = None) -> DataFrame:
+    """Totals per channel with the weights in use (``stored``) beside those with newly learned ones (``trained``).
+
+    The learned weights are written as a CSV file like the one that weights are loaded
+    from. The weights in use stay as they are.
+    """
+    t = load_inputs(spark, base_dir)
+    trained = skew.cut_lineage(train_ihc_weights(spark, base_dir, rows_per_chunk))
+    files.write_weights_csv(trained, f"{out_dir or _out(spark, base_dir, 'retraining')}/channel_weights.csv")
+    versions = []
+    for name, weights in (("stored", t.weights), ("trained", trained)):
+        report = presets.report_with(t.sessions, t.costs, t.conversions, weights, "corrected", rows_per_chunk)
+        versions.append(reporting.period_totals(report).drop("first_date", "last_date").select(F.lit(name).alias("weights"), "*"))
+    return versions[0].unionByName(versions[1])
+
+
+# ---------------------------------------------------------------- attribution models
+
+
+def markov_channel_attribution(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Credit channels by how many orders would be lost without them."""
+    t = load_inputs(spark, base_dir)
+    s = journeys.timed_sessions(t.sessions).select("session_id", "user_id", "_secs", "channel_name")
+    tl = journeys.build_timeline(s, journeys.timed_conversions(t.conversions), rows_per_chunk=rows_per_chunk)
+    return models.removal_effects(models.journey_steps(tl, rows_per_chunk), models.visitor_steps(s, tl, rows_per_chunk))
+
+
+def attribution_model_comparison(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """What each channel earns and costs per order if orders go to first, last, all, credited or needed channels."""
+    t = load_inputs(spark, base_dir)
+    tl = _credited_timeline(t, rows_per_chunk)
+    steps = skew.cut_lineage(models.journey_steps(tl, rows_per_chunk))
+    markov = models.removal_effects(steps, models.visitor_steps(journeys.timed_sessions(t.sessions), tl, rows_per_chunk))
+    spend = reporting.spend_by_channel(t.sessions, t.costs)
+    return models.compare_models(spend, steps, models.divided_orders(tl, rows_per_chunk), markov)

@@ -64,6 +64,7 @@ REFERENCE_SQL = {
     "train_ihc_weights": "train_ihc_weights",
     "load_input_tables": "load_input_tables",
     "replace_output_tables": "replace_output_tables",
+    "combine_part_replies": "combine_part_replies",
 }
 
 

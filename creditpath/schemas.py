@@ -74,6 +74,17 @@ SCORER_RESPONSES = T.StructType(
     ]
 )
 
+SCORER_PART_RESPONSES = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("conversion_id", T.StringType()),
+        T.StructField("part_no", T.IntegerType()),
+        T.StructField("parts", T.IntegerType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 JOURNEY = T.StructType(
     [
         T.StructField("conversion_id", T.StringType()),
@@ -124,6 +135,7 @@ INPUTS = {
     "redistribution_rules": (REDISTRIBUTION_RULES, ["rule_id"]),
     "rule_drafts": (REDISTRIBUTION_RULES, ["rule_id"]),
     "scorer_responses": (SCORER_RESPONSES, ["response_id"]),
+    "scorer_part_responses": (SCORER_PART_RESPONSES, ["response_id"]),
 }
 
 REQUIRED = {

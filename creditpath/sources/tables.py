@@ -81,6 +81,10 @@ class Inputs:
     def responses(self) -> DataFrame:
         return self.table("scorer_responses")
 
+    @property
+    def part_responses(self) -> DataFrame:
+        return self.table("scorer_part_responses")
+
 
 def load_inputs(spark: SparkSession, base_dir: str) -> Inputs:
     return Inputs(spark, base_dir)

@@ -20,6 +20,7 @@ TABLES = [
     "redistribution_rules",
     "rule_drafts",
     "scorer_responses",
+    "scorer_part_responses",
 ]
 
 
