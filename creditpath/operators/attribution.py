@@ -23,12 +23,17 @@ def credited_timeline(
     weights: DataFrame,
     rows_per_chunk: int = skew.DEFAULT_ROWS_PER_CHUNK,
     running: dict[str, Column] | None = None,
+    columns: list[str] | None = None,
 ) -> journeys.Timeline:
-    """Timeline whose conversions also carry their journey's credit total and non-null count."""
+    """Timeline whose conversions also carry their journey's credit total and non-null count.
+
+    The ranked sessions are stored; ``columns`` says which of theirs to keep, all by default.
+    """
     values = {CREDIT_TOTAL: F.col("ihc"), CREDIT_COUNT: F.col("ihc").isNotNull().cast("int")}
     values.update(running or {})
+    credited = credited_sessions(sessions, weights)
     return journeys.build_timeline(
-        credited_sessions(sessions, weights),
+        credited.select(*columns) if columns else credited,
         journeys.timed_conversions(conversions),
         values,
         rows_per_chunk,

@@ -164,7 +164,9 @@ def channel_period_totals(spark: SparkSession, base_dir: str, rows_per_chunk: in
 
 
 def _credited_timeline(t, rows_per_chunk: int) -> journeys.Timeline:
-    return attr.credited_timeline(t.sessions, t.conversions, t.weights, rows_per_chunk)
+    """A timeline for summaries of credit: of a session only its place, channel and credit are kept."""
+    columns = ["session_id", "user_id", "_secs", "channel_name", "ihc"]
+    return attr.credited_timeline(t.sessions, t.conversions, t.weights, rows_per_chunk, columns=columns)
 
 
 def _lengths(t, rows_per_chunk: int) -> journeys.Timeline:
