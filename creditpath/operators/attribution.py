@@ -89,7 +89,8 @@ def normalized_credit_in_journeys(
     A session's rescaled credit is its own over the conversion's total, so its sum over
     journeys needs only the sum of ``1 / total`` (and ``revenue / total``) of later conversions.
     """
-    tl = credited_timeline(sessions, conversions, weights, rows_per_chunk)
+    columns = ["session_id", "user_id", "_secs", "channel_name", "event_date", "ihc"]
+    tl = credited_timeline(sessions, conversions, weights, rows_per_chunk, columns=columns)
     one = tl.conversions.withColumn("_one", F.lit(1.0))
     share = credit.normalized("_one", f"{CREDIT_TOTAL}_before", f"{CREDIT_COUNT}_before")
     c = one.select("user_id", "conv_id", F.col("_conv_secs").alias("_secs"), "revenue", share.alias("_share"))
