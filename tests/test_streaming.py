@@ -85,3 +85,16 @@ def test_requests_stream_sends_each_conversion_once(spark, small):
     expected = jobs.scoring_request_documents(spark, landing)
     oracle.assert_same_rows(oracle.spark_rows(docs), oracle.spark_rows(expected, docs.columns))
     assert docs.select("conversion_id").distinct().count() == docs.count() >= first
+
+
+def test_streams_go_on_from_one_delivered_folder_to_the_next(spark, small):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("session_sources", "session_costs", "conversions"):
+        for delivery in jobs.DELIVERIES:
+            rows = spark.read.parquet(f"{small}/{name}{delivery}.parquet")
+            rows.repartition(2).write.parquet(f"{landing}/{name}{delivery}.parquet")
+    spark.read.parquet(f"{small}/channel_weights.parquet").write.parquet(f"{landing}/channel_weights.parquet")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    from_folders = jobs.stream_channel_report_corrected_multi_batch(spark, landing, out_dir=f"{out}/folders")
+    from_files = jobs.stream_channel_report_corrected_multi_batch(spark, small, out_dir=f"{out}/files")
+    oracle.assert_same_rows(oracle.spark_rows(from_folders), oracle.spark_rows(from_files, from_folders.columns))
