@@ -87,6 +87,22 @@ def test_requests_stream_sends_each_conversion_once(spark, small):
     assert docs.select("conversion_id").distinct().count() == docs.count() >= first
 
 
+def _batches(spark, path):
+    return spark.read.parquet(path).select("batch_id").distinct().count()
+
+
+def test_many_small_files_share_a_batch(spark, small):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in TABLES:
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{landing}/{name}.parquet")
+    for name in FIXED:
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{landing}/{name}.parquet")
+    streamed = jobs.stream_journeys_corrected(spark, landing, out_dir=out)
+    assert _batches(spark, f"{out}/sessions") == 1
+    assert streamed.count() == jobs.journeys_corrected(spark, small).count()
+
+
 def test_streams_go_on_from_one_delivered_folder_to_the_next(spark, small):
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("session_sources", "session_costs", "conversions"):
