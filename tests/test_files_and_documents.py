@@ -166,6 +166,14 @@ def test_batches_hold_whole_journeys(spark, small):
     assert again == sorted((d["batch_id"], d["request"]) for d in docs)
 
 
+def test_documents_longer_than_twenty_million_characters_read_back(spark):
+    path = os.path.join(_scratch(), "documents")
+    long = spark.range(1).select(F.lit("C1").alias("conversion_id"), F.repeat(F.lit("x"), 21_000_000).alias("request"))
+    files.write_documents_json(long, path)
+    back = files.read_documents_json(spark, path, jobs.REQUEST_DOCUMENT)
+    assert back.select(F.length("request")).first()[0] == 21_000_000
+
+
 def test_nested_journeys_flatten_back(spark, small):
     nested = jobs.nest_journeys(spark, small)
     flat = nested.select("conversion_id", F.inline("sessions"))
