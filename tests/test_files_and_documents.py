@@ -174,6 +174,23 @@ def test_documents_longer_than_twenty_million_characters_read_back(spark):
     assert back.select(F.length("request")).first()[0] == 21_000_000
 
 
+def test_long_journeys_are_in_order_and_have_batches_of_their_own(spark, small, monkeypatch):
+    monkeypatch.setattr(scorer, "SESSIONS_PER_RUN", 3)
+    expected = {r["conv_id"]: r["n"] for r in jobs.journey_positions(spark, small).groupBy(F.col("conversion_id").alias("conv_id")).agg(F.count("*").alias("n")).collect()}
+    assert max(expected.values()) > 9
+    found = {}
+    for d in jobs.request_batches(spark, small, max_journeys=7).collect():
+        rows = json.loads(d["request"])["customer_journeys"]
+        sizes = {}
+        for r in rows:
+            sizes[r["conversion_id"]] = sizes.get(r["conversion_id"], 0) + 1
+            assert r["conversion"] == int(sizes[r["conversion_id"]] == expected[r["conversion_id"]])
+        assert len(sizes) == d["journeys"] and len(rows) == d["sessions"]
+        assert len(sizes) == 1 or max(sizes.values()) <= 3
+        found |= sizes
+    assert found == expected
+
+
 def test_nested_journeys_flatten_back(spark, small):
     nested = jobs.nest_journeys(spark, small)
     flat = nested.select("conversion_id", F.inline("sessions"))
