@@ -10,10 +10,11 @@ if the role were filled in proportion to the flagged sessions overall.
     weight(c, p) = (observed(c, p) + prior) / (expected(c, p) + prior)
     expected(c, p) = flagged(c, p) * role_total(p) / flagged_total(p)
 
-``prior`` pulls channels with little data towards 1, the neutral weight. All
-counts come from one grouped aggregate of the journey rows, so the work is a
-partial aggregate per task followed by a tiny final one; the totals over all
-channels are read from that small result as six numbers.
+``prior`` pulls channels with little data towards 1, the neutral weight. No journey rows
+are made for the counts: a session is in the journeys of all its user's later
+conversions, so they follow from sums per user and channel and from each
+conversion's last session.
+The totals over all channels are read from the small result as six numbers.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditpath.operators import skew
+from creditpath.operators import journeys, skew
 
 DEFAULT_PRIOR = 10.0
 # Engagement flag of each phase and the journey role in which it earns credit.
@@ -32,29 +33,38 @@ PHASE_FLAGS = {
 }
 
 
-def _roles(position: str, length: str) -> dict[str, F.Column]:
-    p, n = F.col(position), F.col(length)
-    return {
-        "initializer": p == 1,
-        "holder": (p > 1) & (p < n),
-        "closer": p == n,
-    }
+def role_counts(timeline: journeys.Timeline) -> DataFrame:
+    """Per channel: its journey rows, those flagged for each phase, and the flagged ones in the phase's role.
 
+    A user's journeys are the starts of one session list, so a session has as many journey
+    rows as conversions after it: all of the user's less those before it.
+    """
+    flagged = {phase: F.col(flag) > 0 for phase, flag in PHASE_FLAGS.items()}
+    cases = {"journey_rows": F.lit(True)} | {f"_flagged_{p}": is_flagged for p, is_flagged in flagged.items()}
+    cases["_in_role_initializer"] = flagged["initializer"] & (F.col("position") == 1)
+    cases["_in_role_holder"] = flagged["holder"] & (F.col("position") > 1)
+    sums = []
+    for name, case in cases.items():
+        sums += [F.count_if(case).alias(f"{name}_n"), F.sum(F.when(case, F.col("_orders")).otherwise(0)).alias(f"{name}_before")]
+    per_user = timeline.sessions.groupBy("user_id", "channel_name").agg(*sums).join(timeline.users, "user_id")
+    held = per_user.select("channel_name", *[(F.col(f"{n}_n") * F.col("_all_orders") - F.col(f"{n}_before")).alias(n) for n in cases])
+
+    # The last session of a journey closes it, and so does not keep it going.
+    last = timeline.sessions.select("user_id", F.col("position").alias("journey_length"), "channel_name", *PHASE_FLAGS.values())
+    closing = timeline.conversions.select("user_id", "journey_length").join(last, ["user_id", "journey_length"]).select(
+        "channel_name",
+        F.when(flagged["closer"], 1).otherwise(0).alias("_in_role_closer"),
+        F.when(flagged["holder"] & (F.col("journey_length") > 1), -1).otherwise(0).alias("_in_role_holder"),
+    )
+    both = held.unionByName(closing, allowMissingColumns=True)
+    totals = both.groupBy(F.col("channel_name").alias("channel_label")).agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in [*cases, "_in_role_closer"]])
+    return totals.where("journey_rows > 0")
 
-def learn_weights(journey_rows: DataFrame, prior: float = DEFAULT_PRIOR) -> DataFrame:
-    """Per channel label: journey_rows and the learned weight of each phase.
 
-    ``journey_rows`` has channel_label, the three engagement flags, position and
-    journey_length.
-    """
-    roles = _roles("position", "journey_length")
-    aggs = [F.count(F.lit(1)).alias("journey_rows")]
-    for phase, flag in PHASE_FLAGS.items():
-        flagged = F.col(flag) > 0
-        aggs.append(F.count_if(flagged).alias(f"_flagged_{phase}"))
-        aggs.append(F.count_if(flagged & roles[phase]).alias(f"_in_role_{phase}"))
+def learn_weights(counts: DataFrame, prior: float = DEFAULT_PRIOR) -> DataFrame:
+    """Per channel label: journey_rows and the learned weight of each phase, from :func:`role_counts`."""
     # One row per channel, kept so that the journeys are read once.
-    per_channel = skew.cut_lineage(journey_rows.groupBy("channel_label").agg(*aggs))
+    per_channel = skew.cut_lineage(counts)
     # The six totals over all channels are one aggregated row, read as plain numbers.
     totals = per_channel.agg(
         *[F.sum(f"_flagged_{p}").alias(f"flagged_{p}") for p in PHASE_FLAGS],

@@ -644,8 +644,10 @@ def stream_scoring_requests(spark: SparkSession, base_dir: str, out_dir: str | N
 
 def train_ihc_weights(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, prior: float = training.DEFAULT_PRIOR) -> DataFrame:
     """Learn per-channel initializer, holder and closer weights from the corrected journeys."""
-    pairs = journeys.journey_pairs(_timeline(load_inputs(spark, base_dir), rows_per_chunk))
-    return training.learn_weights(pairs, prior)
+    t = load_inputs(spark, base_dir)
+    s = journeys.timed_sessions(t.sessions).select("session_id", "user_id", "_secs", "channel_name", *credit.PHASE_FLAGS.values())
+    tl = journeys.build_timeline(s, journeys.timed_conversions(t.conversions), rows_per_chunk=rows_per_chunk)
+    return training.learn_weights(training.role_counts(tl), prior)
 
 
 def weights_retraining_run(spark: SparkSession, base_dir: str, rows_per_chunk: int = ROWS_PER_CHUNK, out_dir: str | None = None) -> DataFrame:
@@ -658,8 +660,9 @@ def weights_retraining_run(spark: SparkSession, base_dir: str, rows_per_chunk: i
     trained = skew.cut_lineage(train_ihc_weights(spark, base_dir, rows_per_chunk))
     files.write_weights_csv(trained, f"{out_dir or _out(spark, base_dir, 'retraining')}/channel_weights.csv")
     versions = []
+    spend = skew.cut_lineage(reporting.spend_by_channel_day(t.sessions, t.costs))  # a row for each channel and day
     for name, weights in (("stored", t.weights), ("trained", trained)):
-        report = presets.report_with(t.sessions, t.costs, t.conversions, weights, "corrected", rows_per_chunk)
+        report = presets.report_with(t.sessions, t.costs, t.conversions, weights, "corrected", rows_per_chunk, spend)
         versions.append(reporting.period_totals(report).drop("first_date", "last_date").select(F.lit(name).alias("weights"), "*"))
     return versions[0].unionByName(versions[1])
 
