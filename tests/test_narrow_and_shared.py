@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from creditpath.operators import journeys, training
+from creditpath.operators import journeys, redistribution, training
 from creditpath.plans import jobs, presets
 from creditpath.sources.tables import load_inputs
 
@@ -39,3 +39,22 @@ def test_reports_share_their_spend(spark, small):
     assert presets.metrics_per_changed_option(t.sessions, costs, t.conversions, t.weights).select("changed_option").distinct().count() == 5
     # Once for the shared spend, once to find sessions with a cost row, once for the spend multiplied by conversions.
     assert read.value <= 3 * t.costs.count()
+
+
+def _columns_of_journey_rows(monkeypatch, module, name):
+    seen = []
+    whole = getattr(module, name)
+
+    def watched(first, *args, **kwargs):
+        out = whole(first, *args, **kwargs)
+        seen.append(set(first.columns) if module is redistribution else set(out.columns))
+        return out
+
+    monkeypatch.setattr(module, name, watched)
+    return seen
+
+
+def test_redistributed_reports_keep_few_columns(spark, small, monkeypatch):
+    seen = _columns_of_journey_rows(monkeypatch, redistribution, "redistribute")
+    jobs.channel_report_redistributed(spark, small)
+    assert seen and not seen[0] & {"session_id", "user_id", "event_time", "timestamp", "conv_time"}
