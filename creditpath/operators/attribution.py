@@ -45,10 +45,14 @@ def credited_pairs(
     conversions: DataFrame,
     weights: DataFrame,
     rows_per_chunk: int = skew.DEFAULT_ROWS_PER_CHUNK,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Corrected journey rows with initializer, holder, closer, ihc, revenue and the
-    journey's credit total ``ihc_sum_before`` and non-null count ``ihc_count_before``."""
-    return journeys.journey_pairs(credited_timeline(sessions, conversions, weights, rows_per_chunk))
+    journey's credit total ``ihc_sum_before`` and non-null count ``ihc_count_before``.
+
+    For ``columns`` see :func:`credited_timeline`.
+    """
+    return journeys.journey_pairs(credited_timeline(sessions, conversions, weights, rows_per_chunk, columns=columns))
 
 
 def credit_in_journeys(

@@ -274,7 +274,8 @@ def report_reconciliation(spark: SparkSession, base_dir: str, rows_per_chunk: in
     t = load_inputs(spark, base_dir)
     # The report never makes journey rows; the other side sums them one by one.
     report = presets.report_with(t.sessions, t.costs, t.conversions, t.weights, "corrected", rows_per_chunk)
-    pairs = attr.credited_pairs(t.sessions, t.conversions, t.weights, rows_per_chunk)
+    columns = ["session_id", "user_id", "_secs", "channel_name", "event_date", "ihc"]
+    pairs = attr.credited_pairs(t.sessions, t.conversions, t.weights, rows_per_chunk, columns)
     with_cost = reporting.sessions_with_cost(t.sessions, t.costs)
     dates = with_cost.select(to_date("event_date").alias("date")).distinct()
     spend = with_cost.groupBy(to_date("event_date").alias("date")).agg(F.sum("cost").alias("input_cost"))

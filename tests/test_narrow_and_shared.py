@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from creditpath.operators import journeys, redistribution, training
+from creditpath.operators import attribution as attr
 from creditpath.plans import jobs, presets
 from creditpath.sources.tables import load_inputs
 
@@ -58,3 +59,9 @@ def test_redistributed_reports_keep_few_columns(spark, small, monkeypatch):
     seen = _columns_of_journey_rows(monkeypatch, redistribution, "redistribute")
     jobs.channel_report_redistributed(spark, small)
     assert seen and not seen[0] & {"session_id", "user_id", "event_time", "timestamp", "conv_time"}
+
+
+def test_reconciled_journeys_keep_few_columns(spark, small, monkeypatch):
+    seen = _columns_of_journey_rows(monkeypatch, attr, "credited_pairs")
+    jobs.report_reconciliation(spark, small)
+    assert len(seen) == 1 and not seen[0] & {"event_time", "timestamp", "impression_interaction"}
