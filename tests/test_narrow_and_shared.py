@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from creditpath.operators import journeys, redistribution, training
 from creditpath.operators import attribution as attr
-from creditpath.plans import jobs, presets
+from creditpath.plans import deliveries, jobs, presets
 from creditpath.sources.tables import load_inputs
 
 
@@ -65,3 +67,11 @@ def test_reconciled_journeys_keep_few_columns(spark, small, monkeypatch):
     seen = _columns_of_journey_rows(monkeypatch, attr, "credited_pairs")
     jobs.report_reconciliation(spark, small)
     assert len(seen) == 1 and not seen[0] & {"event_time", "timestamp", "impression_interaction"}
+
+
+def test_updated_journeys_keep_few_columns(spark, small, monkeypatch):
+    seen = _columns_of_journey_rows(monkeypatch, attr, "credited_pairs")
+    t = load_inputs(spark, small)
+    tables = {"session_sources": t.sessions, "session_costs": t.costs, "conversions": t.conversions}
+    deliveries.update(tables, 1, t.weights, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert len(seen) == 1 and not seen[0] & {"event_time", "timestamp", "impression_interaction"}
