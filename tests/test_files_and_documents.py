@@ -200,3 +200,29 @@ def test_nested_journeys_flatten_back(spark, small):
     for row in nested.collect():
         keys = [(s["timestamp"], s["session_id"]) for s in row["sessions"]]
         assert keys == sorted(keys)
+
+
+def test_requests_from_session_runs_equal_those_from_journey_rows(spark, monkeypatch):
+    """Made-up visits: journeys end inside a run, at its end and in a later one; two buyers share an order id."""
+    monkeypatch.setattr(scorer, "SESSIONS_PER_RUN", 3)
+    rules = [redistribution.Rule(p, "any_session", 0.0, ("Direct",)) for p in ("initializer", "holder", "closer")]
+    label = 'odd "conversion":0 {label}'
+    visits = [(f"s{u}{i:02d}", u, "2024-05-01", f"10:{i:02d}:00", label, i % 2, None, 1) for u in "ab" for i in range(10)]
+    sessions = spark.createDataFrame(visits, schemas.SESSION_SOURCES)
+    orders = [(f"o{n}", "a", "2024-05-01", f"10:{n:02d}:00", 1.0) for n in range(10)]
+    orders += [("shared", u, "2024-05-01", "10:07:00", 1.0) for u in "ab"] + [('}"', "b", "2024-05-02", "10:07:00", 1.0)]
+    timeline = journeys.request_timeline(sessions, spark.createDataFrame(orders, schemas.CONVERSIONS))
+    monkeypatch.setattr(journeys, "journey_pairs", _only_for({"shared"}, journeys.journey_pairs))
+    found = {r["conversion_id"]: r["request"] for r in scorer.timeline_documents(timeline, rules).collect()}
+    monkeypatch.undo()
+    expected = scorer.request_documents(journeys.journey_pairs(timeline), rules).collect()
+    assert found == {r["conversion_id"]: r["request"] for r in expected}
+    assert len(found) == 11
+
+
+def _only_for(ids, journey_pairs):
+    def checked(timeline):
+        assert {r["conv_id"] for r in timeline.conversions.select("conv_id").collect()} == ids
+        return journey_pairs(timeline)
+
+    return checked
