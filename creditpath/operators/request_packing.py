@@ -36,6 +36,8 @@ REQUEST = T.StructType(
 )
 
 REQUESTS_PER_STRETCH = 8
+# Shuffles get more partitions with more text, so that a task sorts about this much of it.
+BYTES_PER_TASK = 64_000_000
 KEEP_NULLS = {"ignoreNullFields": "false"}
 JOURNEY_KEY = ["conversion_id"]
 
@@ -54,11 +56,12 @@ def _frame(rules: list[Rule]) -> tuple[Column, Column]:
     return F.lit('{"customer_journeys":['), after
 
 
-def _cut(rows: DataFrame, room: int, rows_per_chunk: int) -> DataFrame:
+def _cut(rows: DataFrame, room: int, rows_per_chunk: int, tasks: int) -> DataFrame:
     """Rows of too large journeys with the ``part_no`` they go to and the number of ``parts``."""
-    chunked = rows.withColumn(skew.CHUNK, F.floor(F.col("position") / rows_per_chunk))
+    chunked = rows.withColumn(skew.CHUNK, F.floor(F.col("position") / rows_per_chunk)).repartition(tasks, *JOURNEY_KEY, skew.CHUNK)
     placed = skew.running_sums(chunked, JOURNEY_KEY, [F.col("position")], {"_end": F.col("_size")})
     placed = placed.withColumn("_stretch", F.floor((F.col("_end") - F.col("_size")) / (room * REQUESTS_PER_STRETCH)))
+    placed = placed.repartition(tasks, *JOURNEY_KEY, "_stretch")
 
     def extend(runs: Column, row: Column) -> Column:
         last = F.try_element_at(runs, F.lit(-1))
@@ -104,14 +107,16 @@ def requests_within(
     sendable = rows.where(F.col("_size") <= room)
 
     journeys = sendable.groupBy(*JOURNEY_KEY).agg(F.sum("_size").alias("_total"))
+    n, text = journeys.agg(F.count(F.lit(1)), F.coalesce(F.sum("_total"), F.lit(0))).first()
+    tasks = max(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-text // BYTES_PER_TASK))
     too_large = journeys.where(F.col("_total") > room).select(*JOURNEY_KEY)
-    cut = skew.cut_lineage(_cut(sendable.join(too_large, JOURNEY_KEY, "left_semi"), room, rows_per_chunk))
+    cut = skew.cut_lineage(_cut(sendable.join(too_large, JOURNEY_KEY, "left_semi"), room, rows_per_chunk, tasks))
     journeys = journeys.join(cut.select(*JOURNEY_KEY, "parts").distinct(), JOURNEY_KEY, "left")
 
     # Requests are numbered along all journeys; three kinds of them take turns in the ids.
     half = room // 2
     small, whole = F.col("_total") <= half, F.col("_total") <= room
-    chunks = -(-journeys.count() // rows_per_chunk) or 1
+    chunks = -(-n // rows_per_chunk) or 1
     spread = journeys.withColumn(skew.CHUNK, F.pmod(F.xxhash64(*JOURNEY_KEY), F.lit(chunks)))
     counts = {"_laid": F.when(small, F.col("_total")), "_alone": F.when(~small & whole, F.lit(1)), "_parts": F.col("parts")}
     numbered = skew.running_sums(spread, [], [F.col(c) for c in JOURNEY_KEY], counts)
@@ -124,7 +129,8 @@ def requests_within(
     placed = uncut.select(*columns).unionByName(cut.select(*columns)).join(numbered, JOURNEY_KEY)
     request_id = F.col("_first_id") + 3 * F.coalesce(F.col("part_no") - 1, F.lit(0))
     in_order = F.array_sort(F.collect_list(F.struct("conversion_id", "position", "_record")))
-    requests = placed.groupBy(request_id.alias("request_id"), "part_no", "parts").agg(in_order.alias("_rows"))
+    placed = placed.withColumn("request_id", request_id).repartition(tasks, "request_id")
+    requests = placed.groupBy("request_id", "part_no", "parts").agg(in_order.alias("_rows"))
     text = F.concat(before, F.array_join(F.transform("_rows", lambda r: r["_record"]), ","), after)
     ids = F.array_distinct(F.transform("_rows", lambda r: r["conversion_id"]))
     requests = requests.select("request_id", text.alias("request"), ids.alias("_ids"), "part_no", "parts").select(
