@@ -48,6 +48,8 @@ def visitor_steps(
     """
     buyers = summaries.with_journeys(timeline).select("user_id").distinct()
     visits = sessions.select("session_id", "user_id", "_secs", "channel_name").join(buyers, "user_id", "left_anti")
+    # Kept once: most users never order, and ranking them reads their visits several times.
+    visits = skew.cut_lineage(visits)
     leaving = visits.groupBy("user_id").agg((F.max("_secs") + 1).alias("_secs"))
     leaving = leaving.select("user_id", F.col("user_id").alias("conv_id"), "_secs", F.lit(0.0).alias("revenue"))
     paths = journeys.build_timeline(visits, leaving, rows_per_chunk=rows_per_chunk)

@@ -7,8 +7,10 @@ import pandas as pd
 import pytest
 
 import oracle
+from creditpath.operators import journeys, models
 from creditpath.plans import jobs
 from creditpath.sources import files
+from creditpath.sources.tables import load_inputs
 
 TIMED = """
 SELECT DISTINCT user_id, session_id, channel_name, CAST(event_date || ' ' || event_time AS TIMESTAMP) AS ts
@@ -104,3 +106,18 @@ def test_retraining(spark, medium, tmp_path):
     assert set(saved) == set(learned["channel"])
     for _, row in learned.iterrows():
         assert saved[row["channel"]]["holder_weight"] == pytest.approx(row["holder_weight"])
+
+
+def test_visits_of_people_without_orders_are_found_once(spark, medium, monkeypatch):
+    t = load_inputs(spark, medium)
+    sessions = journeys.timed_sessions(t.sessions)
+    timeline = journeys.build_timeline(sessions, journeys.timed_conversions(t.conversions))
+    plans, build = [], journeys.build_timeline
+
+    def noted(visits, leaving, **options):
+        plans.append(visits._jdf.queryExecution().optimizedPlan().toString())
+        return build(visits, leaving, **options)
+
+    monkeypatch.setattr(journeys, "build_timeline", noted)
+    assert models.visitor_steps(sessions, timeline).count() > 0
+    assert len(plans) == 1 and "Join" not in plans[0]
